@@ -322,3 +322,134 @@ def client_history(spark: SparkSession, base: str, client_id: str | None = None)
     return b.states.where(F.col("client_id") == F.lit(client_id)).select(
         "client_id", "loan_id", "month", "principal", "arrears_days", "bucket", "disbursed_on"
     )
+
+
+# -- refinancing and restructuring detection ---------------------------------
+
+from rollrate.operators import restructuring as H  # noqa: E402
+
+
+def _hist(b: Book) -> DataFrame:
+    if not hasattr(b, "_hist"):
+        b._hist = H.with_history(b.panel)
+    return b._hist
+
+
+def _linked(b: Book) -> DataFrame:
+    if not hasattr(b, "_linked"):
+        h = _hist(b)
+        b._linked = H.linked_new_loans(h, H.old_summary(h))
+    return b._linked
+
+
+def new_loans(spark: SparkSession, base: str) -> DataFrame:
+    return H.new_loans(_book(spark, base).panel).select(
+        "loan_id", "client_id", "month", "disbursed_amount", "restructured", "refinanced"
+    )
+
+
+def replacement_links(spark: SparkSession, base: str) -> DataFrame:
+    return H.replacement_links(_hist(_book(spark, base)))
+
+
+def predecessor_history(spark: SparkSession, base: str) -> DataFrame:
+    return H.predecessor_history(_linked(_book(spark, base)))
+
+
+def uneven_disbursements(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    return H.uneven_disbursements(_hist(b), _linked(b))
+
+
+def term_change_events(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    return H.term_changes(_hist(b), b.config)
+
+
+def hidden_refinancing_events(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    links = H.replacement_links(_hist(b))
+    months = H.refinancing_months(_linked(b))
+    return H.event_links(links, months, ~F.col("new_restructured") & ~F.col("new_refinanced"))
+
+
+def hidden_restructuring_events(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    links = H.replacement_links(_hist(b))
+    months = H.restructuring_months(_linked(b))
+    return H.event_links(links, months, ~F.col("new_restructured"))
+
+
+def restructuring_events(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    h, linked = _hist(b), _linked(b)
+    return H.restructuring_events(
+        H.hidden_restructuring_new(linked), H.uneven_disbursements(h, linked), H.term_changes(h, b.config)
+    )
+
+
+def principal_increase_events(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    return H.principal_increase(_hist(b), b.config)
+
+
+def first_reported_events(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    return H.first_reported_events(b.panel, b.config)
+
+
+def replaced_loans(spark: SparkSession, base: str) -> DataFrame:
+    return H.replaced_loans(_hist(_book(spark, base))).select(
+        "loan_id", "month", "successor_id", "reason", "status", "event_count"
+    )
+
+
+def hidden_event_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per detector, month and reason: distinct loans flagged."""
+    b = _book(spark, base)
+    h, linked = _hist(b), _linked(b)
+    parts = {
+        "refinancing": H.hidden_refinancing_new(linked),
+        "restructuring": H.hidden_restructuring_new(linked),
+        "uneven": H.uneven_disbursements(h, linked),
+        "term_change": H.term_changes(h, b.config),
+        "principal_increase": H.principal_increase(h, b.config),
+    }
+    out = None
+    for name, df in parts.items():
+        part = df.groupBy("month", "reason").agg(F.count_distinct("loan_id").alias("loans")).select(
+            F.lit(name).alias("source"), "month", F.col("reason").cast("int").alias("reason"), "loans"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _status_columns(df: DataFrame) -> DataFrame:
+    return df.select(
+        "loan_id", "month", "status", D.label(F.col("status"), D.STATUS_LABELS).alias("status_label"),
+        "reason", D.label(F.col("reason"), D.REASON_LABELS).alias("reason_label"), "event_count",
+    )
+
+
+def refinancing_status(spark: SparkSession, base: str) -> DataFrame:
+    """Status, reason and running event count per loan-month after all rules."""
+    b = _book(spark, base)
+    return _status_columns(H.refinancing_status(_hist(b), b.states, b.config))
+
+
+def sticky_status(spark: SparkSession, base: str) -> DataFrame:
+    """Worst-so-far status with the reason filled from statuses already seen,
+    before running totals."""
+    b = _book(spark, base)
+    return _status_columns(H.refinancing_status(_hist(b), b.states, b.config, running=False))
+
+
+def restructuring_event_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Running worst reason and running event count, restarting after a gap."""
+    b = _book(spark, base)
+    df = H.refinancing_status(_hist(b), b.states, b.config)
+    return df.select(
+        "loan_id", "month", F.col("reason").alias("worst_reason"),
+        D.label(F.col("reason"), D.REASON_LABELS).alias("worst_reason_label"),
+        F.col("event_count").alias("events_to_date"),
+    )
