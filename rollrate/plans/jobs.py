@@ -14,7 +14,8 @@ from rollrate.config import DEFAULT, Config
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
 from rollrate.functions.sizing import scalar
-from rollrate.operators import arrears, currency, markov, panel, quality
+from rollrate.operators import arrears, currency, markov, panel, quality, repayment
+from rollrate.operators import restructuring as H
 from rollrate.plans.book import Book
 from rollrate.sources.tables import FX_QUOTES, SNAPSHOTS, WRITEOFFS
 
@@ -326,7 +327,6 @@ def client_history(spark: SparkSession, base: str, client_id: str | None = None)
 
 # -- refinancing and restructuring detection ---------------------------------
 
-from rollrate.operators import restructuring as H  # noqa: E402
 
 
 def _hist(b: Book) -> DataFrame:
@@ -453,3 +453,58 @@ def restructuring_event_totals(spark: SparkSession, base: str) -> DataFrame:
         D.label(F.col("reason"), D.REASON_LABELS).alias("worst_reason_label"),
         F.col("event_count").alias("events_to_date"),
     )
+
+
+# -- repayment behaviour -------------------------------------------------------
+
+
+def contract_versions(spark: SparkSession, base: str) -> DataFrame:
+    return repayment.contract_versions(_book(spark, base).panel)
+
+
+def amortization_schedule(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    return repayment.amortization_schedule(repayment.contract_versions(b.panel), b.config)
+
+
+def schedule_totals(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    sched = repayment.amortization_schedule(repayment.contract_versions(b.panel), b.config)
+    return repayment.schedule_totals(sched)
+
+
+def repayment_history(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    return repayment.repayment_history_long(b.panel, b.config)
+
+
+def trailing_repaid(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    h = repayment.with_repayment_history(b.panel, b.config)
+    return h.select("loan_id", "month", repayment.trailing_repaid(b.config, b.first_month).alias("repaid"))
+
+
+def trailing_expected(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    v = repayment.version_terms(b.panel)
+    return v.select("loan_id", "month", repayment.trailing_expected(v, b.config, b.first_month).alias("expected"))
+
+
+def scheduled_balance_gap(spark: SparkSession, base: str) -> DataFrame:
+    b = _book(spark, base)
+    d = repayment.with_due_this_month(b.panel, b.config).where(F.col("due_k").isNotNull())
+    return d.select(
+        "loan_id", "month", "scheduled_opening", "principal_due", "interest_due",
+        (F.col("principal") - F.col("scheduled_opening")).alias("gap"),
+    )
+
+
+def repayment_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Paid share, months of accrued interest and of excess principal, and
+    their text buckets, per loan-month."""
+    b = _book(spark, base)
+    d = repayment.repayment_indicators(b.panel, b.config, b.first_month)
+    return d.select(
+        "loan_id", "month", "repaid", "expected", "paid_share", "interest_months", "excess_months",
+        "paid_share_bucket", "interest_bucket", "excess_bucket",
+    )
