@@ -64,23 +64,41 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_position(df: DataFrame, keys: list[str], position: list[str]) -> DataFrame:
+    """One row per ``keys``: the row at the greatest ``position`` (e.g. file,
+    then row in the file). Several rows at that position (a file row read
+    twice, possibly with cells missing in one copy) are merged: each column
+    takes its largest non-null value among them. The result does not depend
+    on the order in which rows arrive.
+
+    One aggregation per key; with the input already hash-partitioned by the
+    first key, Spark adds no shuffle for it."""
+    pos = F.struct(*[F.col(c) for c in position])
+    picks = [F.max(pos).alias("_pos")]
+    for c in df.columns:
+        if c in keys or c in position:
+            continue
+        order = F.struct(*[F.col(p) for p in position], F.col(c).isNotNull(), F.col(c))
+        picks.append(F.max_by(F.col(c), order).alias(c))
+    merged = df.groupBy(*keys).agg(*picks)
+    return merged.select(
+        *keys, *[c for c in df.columns if c not in keys and c not in position],
+        *[F.col(f"_pos.{c}").alias(c) for c in position],
+    )
+
+
 def clean_portfolio(raw: DataFrame, config: Config) -> CleanResult:
     keyed = keyed_rows(raw)
     rejected = (
         keyed.where(F.col("client_id").isNull())
         .select("source_file", "source_row", "loan_id", F.lit("missing_client_id").alias("reason"))
     )
-    # One shuffle by loan: the dedupe window below and all later per-loan
-    # windows and loan-keyed joins reuse this partitioning.
-    usable = keyed.where(F.col("client_id").isNotNull()).repartition("loan_id")
-    latest = Window.partitionBy("loan_id", "month").orderBy(
-        F.col("source_file").desc(), F.col("source_row").desc()
-    )
+    # One shuffle by loan: the merge below and all later per-loan windows
+    # and loan-keyed joins reuse this partitioning.
+    usable = keyed.where(F.col("client_id").isNotNull()).drop("client_name").repartition("loan_id")
     fixed = config.fixed_rate_types[0] if config.fixed_rate_types else None
     panel = (
-        usable.withColumn("_pick", F.row_number().over(latest))
-        .where(F.col("_pick") == 1)
-        .drop("_pick", "client_name")
+        latest_position(usable, ["loan_id", "month"], ["source_file", "source_row"])
         .withColumns({c: yes_flag(F.col(c)) for c in FLAG_COLUMNS if c in raw.columns})
         .withColumns(
             {

@@ -20,6 +20,66 @@ from rollrate.plans.book import Book
 from rollrate.sources.tables import FX_QUOTES, SNAPSHOTS, WRITEOFFS
 
 
+__all__ = [
+    "adjacent_states",
+    "amortization_schedule",
+    "approx_portfolio_quantiles",
+    "arrears_bucket_raw",
+    "arrears_state",
+    "arrears_transition_matrix",
+    "clean_portfolio_panel",
+    "client_history",
+    "constant_fx_principal",
+    "contract_versions",
+    "currency_exposure",
+    "default_term_structure",
+    "dimension_values",
+    "duplicate_snapshot_keys",
+    "first_reported_events",
+    "hidden_event_counts",
+    "hidden_refinancing_events",
+    "hidden_restructuring_events",
+    "loan_exposure",
+    "loan_history",
+    "local_currency",
+    "monthly_fx_rates",
+    "monthly_portfolio_summary",
+    "monthly_principal_totals",
+    "monthly_transition_counts",
+    "new_disbursements",
+    "new_loans",
+    "par_by_branch",
+    "portfolio_profile",
+    "predecessor_history",
+    "principal_increase_events",
+    "refinancing_status",
+    "remaining_maturity",
+    "repayment_history",
+    "repayment_indicators",
+    "replaced_loans",
+    "replacement_links",
+    "reported_status",
+    "reporting_currency_amounts",
+    "residual_balances",
+    "restructuring_event_totals",
+    "restructuring_events",
+    "rows_per_month",
+    "schedule_totals",
+    "scheduled_balance_gap",
+    "snapshot_null_counts",
+    "sticky_status",
+    "term_change_events",
+    "top_client_exposure",
+    "trailing_expected",
+    "trailing_repaid",
+    "transition_confidence_intervals",
+    "twelve_month_default_probability",
+    "uneven_disbursements",
+    "writeoff_dates",
+    "writeoff_reconciliation",
+]
+
+
 def _book(spark: SparkSession, base: str, config: Config = DEFAULT) -> Book:
     return Book.read(spark, base, config)
 
