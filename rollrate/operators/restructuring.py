@@ -407,7 +407,9 @@ def event_roles(hist: DataFrame, linked: DataFrame, config: Config) -> DataFrame
     )
 
 
-def refinancing_status(hist: DataFrame, states: DataFrame, config: Config, running: bool = True) -> DataFrame:
+def refinancing_status(
+    hist: DataFrame, linked: DataFrame, states: DataFrame, config: Config, running: bool = True
+) -> DataFrame:
     """Status, reason and event count per loan-month after all detection rules:
     hidden events, principal increases, first reports, the reported flags,
     replaced loans, then worst-so-far status with reason fill, sticky
@@ -415,7 +417,6 @@ def refinancing_status(hist: DataFrame, states: DataFrame, config: Config, runni
 
     Returns narrow rows keyed by loan and month.
     """
-    linked = linked_new_loans(hist, old_summary(hist))
     roles = event_roles(hist, linked, config)
     df = hist.join(roles, ["loan_id", "month"], "left").withColumns(
         {

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from rollrate.config import DEFAULT, Config
 from rollrate.functions.sizing import scalar
 from rollrate.functions.windows import with_neighbours
+from rollrate.functions.materialize import materialize
 from rollrate.operators import arrears, currency, panel
+from rollrate.operators import restructuring as H
 from rollrate.sources.tables import Inputs
 
 
@@ -82,3 +84,16 @@ class Book:
             prev_cols=["bucket", "principal", "collateral"],
             next_cols=["bucket", "principal", "collateral"],
         )
+
+    # -- refinancing and restructuring ------------------------------------
+    @cached_property
+    def hist(self) -> DataFrame:
+        """Narrow panel with previous-month values and whole-life flags, read
+        by every detector; materialised once."""
+        return materialize(H.with_history(self.panel))
+
+    @cached_property
+    def linked(self) -> DataFrame:
+        """One row per new loan with a predecessor, with the link statistics
+        the detectors need; materialised once."""
+        return materialize(H.linked_new_loans(self.hist, H.old_summary(self.hist)))

@@ -39,8 +39,7 @@ def stage_one(book: Book) -> DataFrame:
     df = currency.loan_exposure(book.states, book.rates, cfg)
     df = df.withColumn("reported_status", arrears.reported_status(F.col("restructured"), F.col("refinanced")))
     df = repayment.repayment_indicators(df, cfg, book.first_month)
-    hist = H.with_history(book.panel)
-    status = H.refinancing_status(hist, book.states, cfg).select(
+    status = H.refinancing_status(book.hist, book.linked, book.states, cfg).select(
         "loan_id", "month", "status", "reason", "event_count", "replaced_by_refinanced", "replaced_by_restructured"
     )
     return df.join(status, ["loan_id", "month"], "left")
@@ -49,8 +48,7 @@ def stage_one(book: Book) -> DataFrame:
 def stage_two(book: Book, one: DataFrame) -> DataFrame:
     cfg = book.config
     t_last = book.last_month
-    hist = H.with_history(book.panel)
-    linked = H.linked_new_loans(hist, H.old_summary(hist))
+    hist, linked = book.hist, book.linked
     df = one.repartition("loan_id")
     df = M.adjacent(df)
     df = M.with_savings_use(df)
@@ -89,7 +87,11 @@ def stage_two(book: Book, one: DataFrame) -> DataFrame:
 
 
 def _work_key(book: Book, base: str) -> str:
-    return hashlib.sha1(f"{base}|{book.config!r}".encode()).hexdigest()[:16]
+    """Identifies a build: the dataset folder, the size and modification time
+    of every input file, and the configuration. Changed inputs give a new key,
+    so stage tables of other data are never reused."""
+    files = storage.file_fingerprint(book.spark, base)
+    return hashlib.sha1(f"{base}|{files}|{book.config!r}".encode()).hexdigest()[:16]
 
 
 class MigrationBuild:

@@ -77,6 +77,11 @@ __all__ = [
     "uneven_disbursements",
     "writeoff_dates",
     "writeoff_reconciliation",
+    "savings_use",
+    "implied_moratorium",
+    "top_sectors",
+    "sector_exposure",
+    "vintage_arrears_curve",
 ]
 
 
@@ -390,16 +395,11 @@ def client_history(spark: SparkSession, base: str, client_id: str | None = None)
 
 
 def _hist(b: Book) -> DataFrame:
-    if not hasattr(b, "_hist"):
-        b._hist = H.with_history(b.panel)
-    return b._hist
+    return b.hist
 
 
 def _linked(b: Book) -> DataFrame:
-    if not hasattr(b, "_linked"):
-        h = _hist(b)
-        b._linked = H.linked_new_loans(h, H.old_summary(h))
-    return b._linked
+    return b.linked
 
 
 def new_loans(spark: SparkSession, base: str) -> DataFrame:
@@ -494,20 +494,20 @@ def _status_columns(df: DataFrame) -> DataFrame:
 def refinancing_status(spark: SparkSession, base: str) -> DataFrame:
     """Status, reason and running event count per loan-month after all rules."""
     b = _book(spark, base)
-    return _status_columns(H.refinancing_status(_hist(b), b.states, b.config))
+    return _status_columns(H.refinancing_status(_hist(b), _linked(b), b.states, b.config))
 
 
 def sticky_status(spark: SparkSession, base: str) -> DataFrame:
     """Worst-so-far status with the reason filled from statuses already seen,
     before running totals."""
     b = _book(spark, base)
-    return _status_columns(H.refinancing_status(_hist(b), b.states, b.config, running=False))
+    return _status_columns(H.refinancing_status(_hist(b), _linked(b), b.states, b.config, running=False))
 
 
 def restructuring_event_totals(spark: SparkSession, base: str) -> DataFrame:
     """Running worst reason and running event count, restarting after a gap."""
     b = _book(spark, base)
-    df = H.refinancing_status(_hist(b), b.states, b.config)
+    df = H.refinancing_status(_hist(b), _linked(b), b.states, b.config)
     return df.select(
         "loan_id", "month", F.col("reason").alias("worst_reason"),
         D.label(F.col("reason"), D.REASON_LABELS).alias("worst_reason_label"),
@@ -568,3 +568,58 @@ def repayment_indicators(spark: SparkSession, base: str) -> DataFrame:
         "loan_id", "month", "repaid", "expected", "paid_share", "interest_months", "excess_months",
         "paid_share_bucket", "interest_bucket", "excess_bucket",
     )
+
+
+# -- next-month views that need only the arrears states ------------------------
+
+
+def savings_use(spark: SparkSession, base: str) -> DataFrame:
+    """Whether cash collateral was drawn to improve or repay the loan, looking
+    forward (next_savings_use) and backward (savings_use) one month."""
+    from rollrate.operators import migration as M
+
+    a = M.with_savings_use(_book(spark, base).adjacent)
+    return a.select("loan_id", "month", "savings_use", "next_savings_use")
+
+
+def implied_moratorium(spark: SparkSession, base: str) -> DataFrame:
+    """Loans reported current whose principal did not move between two months
+    are treated as in moratorium in the later month."""
+    from rollrate.operators import migration as M
+
+    b = _book(spark, base)
+    return M.implied_moratorium(b.adjacent, b.config).select("loan_id", "month", "bucket", "next_bucket")
+
+
+def top_sectors(spark: SparkSession, base: str) -> DataFrame:
+    """Sector grouping: the sectors with most USD principal in the latest
+    month keep their name (ties share a rank), the rest become Other."""
+    from rollrate.operators import migration as M
+
+    b = _book(spark, base)
+    return M.top_sector_groups(b.reporting, b.last_month, b.config.top_sectors)
+
+
+def sector_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """USD principal per grouped sector in the latest month, largest first."""
+    from rollrate.operators import migration as M
+
+    b = _book(spark, base)
+    groups = M.broadcast_sector_groups(M.top_sector_groups(b.reporting, b.last_month, b.config.top_sectors), b.config)
+    latest = b.reporting.where(F.col("month") == F.lit(b.last_month))
+    return (
+        latest.join(groups, latest["sector"].eqNullSafe(groups["sector"]), "left")
+        .groupBy(F.coalesce(F.col("sector_group"), F.lit("Other")).alias("sector_group"))
+        .agg(F.sum("principal_fcy").alias("principal_fcy"))
+        .orderBy(F.col("principal_fcy").desc_nulls_last(), F.col("sector_group"))
+    )
+
+
+def vintage_arrears_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Non-performing share of outstanding principal by disbursement cohort
+    and months on book."""
+    from rollrate.operators import vintage
+
+    return vintage.arrears_curve(_book(spark, base).states).select(
+        "cohort", "age", "outstanding", "non_performing", "ratio"
+    )

@@ -68,3 +68,14 @@ def commit_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
 def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     v = latest_version(spark, root, name)
     return spark.read.parquet(v) if v else None
+
+
+def file_fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
