@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollrate.plans import jobs
+from rollrate.plans import ingest_jobs, jobs, reports
 
 Report = Callable[[SparkSession, str], DataFrame]
 
 REPORTS: dict[str, Report] = {
-    name: getattr(jobs, name)
-    for name in jobs.__all__
+    name: getattr(module, name)
+    for module in (jobs, reports, ingest_jobs)
+    for name in module.__all__
 }
