@@ -169,17 +169,25 @@ def resolve_successor(df: DataFrame, succ: DataFrame) -> DataFrame:
     )
 
 
+def successor_key(successor: Column, own: Column) -> Column:
+    """Join key towards the successor. Rows without a successor (most rows)
+    get a unique key that matches no loan, so they spread over partitions
+    instead of all hashing NULL to one."""
+    return F.coalesce(successor, F.concat(F.lit("\u0000"), own))
+
+
 def inherit_successor_state(df: DataFrame) -> DataFrame:
     """Next reason is the worse of the loan's own and its successor's; next
     bucket and regulator class are the successor's at t + 1."""
     s = df.select(
-        F.col("loan_id").alias("successor_id"),
+        F.col("loan_id").alias("_succ_key"),
         F.add_months(F.col("month"), -1).alias("month"),
         F.col("reason").alias("_s_reason"),
         F.col("bucket").alias("_s_bucket"),
         F.col("regulator_class").alias("_s_class"),
     )
-    df = df.join(s, ["successor_id", "month"], "left")
+    df = df.withColumn("_succ_key", successor_key(F.col("successor_id"), F.col("loan_id")))
+    df = df.join(s, ["_succ_key", "month"], "left").drop("_succ_key")
     return df.withColumns(
         {
             "next_reason": F.greatest(F.col("next_reason"), F.col("_s_reason")),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
+from rollrate.functions.materialize import materialize
 
 
 def rows_per_month(tables: dict[str, DataFrame]) -> DataFrame:
@@ -47,7 +48,50 @@ def dimension_values(panel: DataFrame) -> DataFrame:
     return months.unionByName(ccy)
 
 
-def profile(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float], partitions: int) -> DataFrame:
+    """Exact quantiles per ``key``, with the value at rank ``1 + p(n - 1)`` of
+    the sorted values interpolated linearly between neighbours.
+
+    Distributed without gathering a column in one task: equal values are
+    counted first (map-side), the distinct values are range-partitioned, each
+    partition ranks its own values, and the small table of per-partition
+    totals gives every partition its rank offset. Output: ``key``, ``p``,
+    ``value``.
+    """
+    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(partitions, key, value).withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Written once, so every later read sees the same partition ids.
+    local = materialize(ranged.withColumn("_cum", F.sum("_c").over(within)))
+    totals = local.groupBy("_pid", key).agg(F.sum("_c").alias("_pt"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumns(
+        {"_off": F.coalesce(F.sum("_pt").over(before), F.lit(0)), "_n": F.sum("_pt").over(Window.partitionBy(key))}
+    )
+    ranked = local.join(F.broadcast(offsets), ["_pid", key]).select(
+        key, value, "_n", (F.col("_off") + F.col("_cum")).alias("_hi"), (F.col("_off") + F.col("_cum") - F.col("_c") + 1).alias("_lo")
+    )
+    pos = F.lit(1.0) + F.col("p") * (F.col("_n") - 1)
+    targets = (
+        offsets.select(key, "_n").distinct()
+        .select(key, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+        .withColumns({"_r1": F.floor(pos).cast("long"), "_r2": F.ceil(pos).cast("long"), "_frac": pos - F.floor(pos)})
+    )
+    hit = ranked.join(F.broadcast(targets.drop("_n")), key).where(
+        ((F.col("_r1") >= F.col("_lo")) & (F.col("_r1") <= F.col("_hi")))
+        | ((F.col("_r2") >= F.col("_lo")) & (F.col("_r2") <= F.col("_hi")))
+    )
+    def in_range(r: str):
+        return (F.col(r) >= F.col("_lo")) & (F.col(r) <= F.col("_hi"))
+
+    picked = hit.groupBy(key, "p", "_frac").agg(
+        F.max(F.when(in_range("_r1"), F.col(value))).alias("_v1"),
+        F.max(F.when(in_range("_r2"), F.col(value))).alias("_v2"),
+    )
+    return picked.select(key, "p", (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias("value"))
+
+
+def profile(panel: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Minimum, quartiles (linear interpolation between order statistics),
     mean, maximum and count of non-null values per numeric column."""
     long = panel.select(
@@ -55,18 +99,14 @@ def profile(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])
         ).alias("x")
     ).select("x.column_name", "x.v").where(F.col("v").isNotNull())
-    q = F.percentile(F.col("v"), [0.25, 0.5, 0.75])
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("min"),
-        q.alias("_q"),
-        F.max("v").alias("max"),
-        F.avg("v").alias("mean"),
-    ).select(
-        "column_name", "n", "min",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        "max", "mean",
+    parts = partitions or int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    q = exact_quantiles(long, "column_name", "v", [0.25, 0.5, 0.75], parts)
+    quartiles = q.groupBy("column_name").pivot("p", [0.25, 0.5, 0.75]).agg(F.first("value"))
+    quartiles = quartiles.toDF("column_name", "q1", "median", "q3")
+    stats = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max"), F.avg("v").alias("mean"),
     )
+    return stats.join(quartiles, "column_name").select("column_name", "n", "min", "q1", "median", "q3", "max", "mean")
 
 
 def approx_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[float], accuracy: int = 10000) -> DataFrame:

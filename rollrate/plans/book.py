@@ -41,13 +41,20 @@ class Book:
     def panel(self) -> DataFrame:
         return self.cleaned.panel
 
+    def _keyed_months(self) -> DataFrame:
+        # Cleaning keeps every (loan, month) key of a row with a client, so
+        # the panel's first and last months come from a scan with a partial
+        # aggregate, without the de-duplication shuffle.
+        snaps = self.inputs.snapshots
+        return snaps.where(F.col("client_id").isNotNull()).select(F.trunc("report_date", "month").alias("month"))
+
     @cached_property
     def first_month(self):
-        return scalar(self.panel, F.min("month"))
+        return scalar(self._keyed_months(), F.min("month"))
 
     @cached_property
     def last_month(self):
-        return scalar(self.panel, F.max("month"))
+        return scalar(self._keyed_months(), F.max("month"))
 
     # -- currency -------------------------------------------------------
     @cached_property

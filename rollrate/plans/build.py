@@ -140,11 +140,15 @@ def net_repayments(mig: DataFrame, t_last) -> DataFrame:
     next month's balance at this month's rate and of the successor's LCY
     balance next month (subtracted once per old loan)."""
     succ = mig.select(
-        F.col("loan_id").alias("successor_id"),
+        F.col("loan_id").alias("_succ_key"),
         F.add_months(F.col("month"), -1).alias("month"),
         F.col("principal_lcy").alias("_succ_lcy"),
     )
-    df = mig.where(F.col("month") < F.lit(t_last)).join(succ, ["successor_id", "month"], "left")
+    df = (
+        mig.where(F.col("month") < F.lit(t_last))
+        .withColumn("_succ_key", M.successor_key(F.col("successor_id"), F.col("loan_id")))
+        .join(succ, ["_succ_key", "month"], "left")
+    )
     repaid = (
         F.coalesce(F.col("principal_lcy"), F.lit(0.0))
         - F.coalesce(F.col("next_principal_lcy"), F.lit(0.0))
