@@ -97,7 +97,9 @@ def close_exited(df: DataFrame) -> DataFrame:
     return df.withColumn("next_bucket", F.coalesce(F.col("next_bucket"), F.lit(D.REPAID)))
 
 
-def successor_candidates(hist: DataFrame, linked: DataFrame, config: Config) -> DataFrame:
+def successor_candidates(
+    hist: DataFrame, linked: DataFrame, config: Config, restr: DataFrame | None = None
+) -> DataFrame:
     """Per old loan and month t: its successor by kind of link, each the
     smallest new loan id of that kind. Kinds: a hidden-refinancing link, a
     restructuring event naming the loan as its old loan, and a reported
@@ -128,9 +130,8 @@ def successor_candidates(hist: DataFrame, linked: DataFrame, config: Config) ->
         *H.KEYS, "loan_id", "restructured", "refinanced"
     )
     rep = smallest_other(reported, "rep", ["restructured", "refinanced"])
-    restr = H.restructuring_events(
-        H.hidden_restructuring_new(linked), H.uneven_disbursements(hist, linked), H.term_changes(hist, config)
-    )
+    if restr is None:
+        restr = H.all_restructuring_events(hist, linked, config)
     h8 = (
         restr.where(F.col("old_loan_id").isNotNull())
         .groupBy(F.col("old_loan_id").alias("loan_id"), F.add_months(F.col("month"), -1).alias("month"))

@@ -366,7 +366,14 @@ def _counted(reason: Column, config: Config) -> Column:
     return F.coalesce(~F.array_contains(F.array(*unc), reason), F.lit(False))
 
 
-def event_roles(hist: DataFrame, linked: DataFrame, config: Config) -> DataFrame:
+def all_restructuring_events(hist: DataFrame, linked: DataFrame, config: Config) -> DataFrame:
+    """Restructuring events from hidden restructuring, uneven amounts and term changes."""
+    return restructuring_events(
+        hidden_restructuring_new(linked), uneven_disbursements(hist, linked), term_changes(hist, config)
+    )
+
+
+def event_roles(hist: DataFrame, linked: DataFrame, config: Config, restr: DataFrame | None = None) -> DataFrame:
     """Per loan-month touched by a hidden-refinancing or restructuring event:
     potential flags, the winning reason (later role wins: refinancing new,
     refinancing old, restructuring new, restructuring old) and the count."""
@@ -386,9 +393,8 @@ def event_roles(hist: DataFrame, linked: DataFrame, config: Config) -> DataFrame
         .where((F.col("u_n") >= 2) | (F.col("u_one") != F.col("loan_id")))
         .select("loan_id", "month", F.lit(2).alias("prio"), "reason", F.lit(True).alias("pot_refi"), F.lit(False).alias("pot_restr"))
     )
-    restr = restructuring_events(
-        hidden_restructuring_new(linked), uneven_disbursements(hist, linked), term_changes(hist, config)
-    )
+    if restr is None:
+        restr = all_restructuring_events(hist, linked, config)
     restr_new = restr.select(
         "loan_id", "month", F.lit(3).alias("prio"), "reason", F.lit(False).alias("pot_refi"), F.lit(True).alias("pot_restr")
     )
@@ -408,7 +414,8 @@ def event_roles(hist: DataFrame, linked: DataFrame, config: Config) -> DataFrame
 
 
 def refinancing_status(
-    hist: DataFrame, linked: DataFrame, states: DataFrame, config: Config, running: bool = True
+    hist: DataFrame, linked: DataFrame, states: DataFrame, config: Config, running: bool = True,
+    restr: DataFrame | None = None,
 ) -> DataFrame:
     """Status, reason and event count per loan-month after all detection rules:
     hidden events, principal increases, first reports, the reported flags,
@@ -417,7 +424,7 @@ def refinancing_status(
 
     Returns narrow rows keyed by loan and month.
     """
-    roles = event_roles(hist, linked, config)
+    roles = event_roles(hist, linked, config, restr)
     df = hist.join(roles, ["loan_id", "month"], "left").withColumns(
         {
             "pot_refi": F.coalesce(F.col("pot_refi"), F.lit(False)),

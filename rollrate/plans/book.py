@@ -104,3 +104,9 @@ class Book:
         """One row per new loan with a predecessor, with the link statistics
         the detectors need; materialised once."""
         return materialize(H.linked_new_loans(self.hist, H.old_summary(self.hist)))
+
+    @cached_property
+    def restructuring_events(self) -> DataFrame:
+        """One suspected restructuring event per new loan and month; read by
+        the status rules and by the successor resolution, materialised once."""
+        return materialize(H.all_restructuring_events(self.hist, self.linked, self.config))

@@ -39,7 +39,7 @@ def stage_one(book: Book) -> DataFrame:
     df = currency.loan_exposure(book.states, book.rates, cfg)
     df = df.withColumn("reported_status", arrears.reported_status(F.col("restructured"), F.col("refinanced")))
     df = repayment.repayment_indicators(df, cfg, book.first_month)
-    status = H.refinancing_status(book.hist, book.linked, book.states, cfg).select(
+    status = H.refinancing_status(book.hist, book.linked, book.states, cfg, restr=book.restructuring_events).select(
         "loan_id", "month", "status", "reason", "event_count", "replaced_by_refinanced", "replaced_by_restructured"
     )
     return df.join(status, ["loan_id", "month"], "left")
@@ -54,7 +54,7 @@ def stage_two(book: Book, one: DataFrame) -> DataFrame:
     df = M.with_savings_use(df)
     df = M.implied_moratorium(df, cfg)
     df = M.close_exited(df)
-    df = M.resolve_successor(df, M.successor_candidates(hist, linked, cfg))
+    df = M.resolve_successor(df, M.successor_candidates(hist, linked, cfg, book.restructuring_events))
     df = M.inherit_successor_state(df)
     df = M.reconcile_reported(df)
     df = M.writeoff_transitions(df, cfg)
@@ -70,7 +70,13 @@ def stage_two(book: Book, one: DataFrame) -> DataFrame:
             "interest_fcy": F.try_divide(F.col("interest_lcy"), F.col("fcy_rate")),
         }
     )
-    groups = M.top_sector_groups(book.reporting, t_last, cfg.top_sectors)
+    # Sector totals come from the stage-one table, which already holds the
+    # local-currency principal, instead of re-deriving exposures from the inputs.
+    fcy_b = checked_broadcast(fcy, cfg.broadcast_max_rows)
+    sector_rows = one.select("sector", "month", "principal_lcy").join(fcy_b, "month", "left").withColumn(
+        "principal_fcy", F.try_divide(F.col("principal_lcy"), F.col("fcy_rate"))
+    )
+    groups = M.top_sector_groups(sector_rows, t_last, cfg.top_sectors)
     df = df.join(M.broadcast_sector_groups(groups, cfg), "sector", "left").withColumn(
         "sector_group", F.coalesce(F.col("sector_group"), F.lit("Other"))
     )

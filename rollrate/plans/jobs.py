@@ -441,11 +441,7 @@ def hidden_restructuring_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def restructuring_events(spark: SparkSession, base: str) -> DataFrame:
-    b = _book(spark, base)
-    h, linked = _hist(b), _linked(b)
-    return H.restructuring_events(
-        H.hidden_restructuring_new(linked), H.uneven_disbursements(h, linked), H.term_changes(h, b.config)
-    )
+    return _book(spark, base).restructuring_events
 
 
 def principal_increase_events(spark: SparkSession, base: str) -> DataFrame:

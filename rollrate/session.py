@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (partition coalescing and
 # skew-join splitting for the umbrella client), UTC dates and ANSI casts.
+# Joins keyed by loan and month may reuse a partitioning by loan alone, so the
+# panel, hash-partitioned by loan once, is not shuffled again for them.
 RECOMMENDED = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
