@@ -71,20 +71,14 @@ def latest_position(df: DataFrame, keys: list[str], position: list[str]) -> Data
     takes its largest non-null value among them. The result does not depend
     on the order in which rows arrive.
 
-    One aggregation per key; with the input already hash-partitioned by the
-    first key, Spark adds no shuffle for it."""
+    A partition-only window finds the top position and one aggregation by the
+    keys merges; both reuse one sort of each partition, and with the input
+    already hash-partitioned by the first key Spark adds no shuffle."""
     pos = F.struct(*[F.col(c) for c in position])
-    picks = [F.max(pos).alias("_pos")]
-    for c in df.columns:
-        if c in keys or c in position:
-            continue
-        order = F.struct(*[F.col(p) for p in position], F.col(c).isNotNull(), F.col(c))
-        picks.append(F.max_by(F.col(c), order).alias(c))
-    merged = df.groupBy(*keys).agg(*picks)
-    return merged.select(
-        *keys, *[c for c in df.columns if c not in keys and c not in position],
-        *[F.col(f"_pos.{c}").alias(c) for c in position],
-    )
+    others = [c for c in df.columns if c not in keys and c not in position]
+    top = df.withColumn("_top", F.max(pos).over(Window.partitionBy(*keys))).where(pos == F.col("_top"))
+    merged = top.groupBy(*keys).agg(F.first("_top").alias("_top"), *[F.max(c).alias(c) for c in others])
+    return merged.select(*keys, *others, *[F.col(f"_top.{c}").alias(c) for c in position])
 
 
 def clean_portfolio(raw: DataFrame, config: Config) -> CleanResult:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from rollrate.functions import domains as D
 from rollrate.functions.sizing import checked_broadcast
-from rollrate.functions.windows import next_value
 from rollrate.operators import arrears, currency, repayment
 from rollrate.operators import migration as M
 from rollrate.operators import restructuring as H
@@ -31,7 +30,7 @@ STAGE_ONE = "stage_one"
 STAGE_TWO = "migration"
 
 # Helper columns that do not belong in the published table.
-HELPERS = ["has_prev", "prev_bucket", "prev_principal", "prev_collateral", "_pmap", "due_k"]
+HELPERS = ["has_prev", "prev_bucket", "prev_principal", "prev_collateral", "due_k"]
 
 
 def stage_one(book: Book) -> DataFrame:
@@ -163,7 +162,7 @@ def net_repayments(mig: DataFrame, t_last) -> DataFrame:
     return df.groupBy("month").agg(F.sum(repaid).alias("repaid_lcy"), F.count(F.lit(1)).alias("loans"))
 
 
-def _labelled(df: DataFrame) -> DataFrame:
+def labelled(df: DataFrame) -> DataFrame:
     """Rank columns with their labels, for spreadsheet users."""
     pairs = {
         "bucket": D.BUCKET_LABELS, "next_bucket": D.BUCKET_LABELS,
@@ -176,4 +175,3 @@ def _labelled(df: DataFrame) -> DataFrame:
     return df.withColumns({f"{c}_label": D.label(F.col(c), labels) for c, labels in pairs.items() if c in df.columns})
 
 
-__all__ = ["MigrationBuild", "migration_table", "net_repayments", "default_workdir", "next_value", "_labelled"]

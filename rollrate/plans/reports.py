@@ -59,7 +59,7 @@ def build_migration_table(spark: SparkSession, base: str) -> DataFrame:
     repayment indicators and next-month state; ranks come with labels."""
     _, mig = migration(spark, base)
     drop = ["raw_bucket", "first_writeoff_month", "has_next", "amount", "rate"]
-    return build._labelled(mig.drop(*[c for c in drop if c in mig.columns]))
+    return build.labelled(mig.drop(*[c for c in drop if c in mig.columns]))
 
 
 def next_month_state(spark: SparkSession, base: str) -> DataFrame:
