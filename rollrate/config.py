@@ -40,6 +40,9 @@ class Config:
     horizon: int = 12
     # Two-sided normal quantile of the transition confidence intervals (95%).
     confidence_z: float = 1.959964
+    # Buckets over which a client's loan rows of one month are spread when a
+    # per-client summary is joined back (one client may hold a third of rows).
+    skew_salts: int = 32
     # Largest row count of a table that may be broadcast to every executor.
     broadcast_max_rows: int = 200_000
     # Extra options kept for callers; not read by the operators.

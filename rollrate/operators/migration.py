@@ -16,6 +16,7 @@ from rollrate.config import Config
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
 from rollrate.functions.sizing import checked_broadcast
+from rollrate.functions.skew import salted_join
 from rollrate.functions.windows import next_exists, next_value, prev_exists, prev_value
 from rollrate.operators import restructuring as H
 
@@ -117,7 +118,7 @@ def successor_candidates(
             .agg(F.min_by(F.struct("loan_id", *extra), F.col("loan_id")).alias("c2"))
         )
         both = first.join(second, H.KEYS, "left")
-        j = old_t.join(both, H.KEYS)
+        j = salted_join(old_t, both, H.KEYS, salts=config.skew_salts)
         pick = F.when(F.col("c1.loan_id") != F.col("loan_id"), F.col("c1")).otherwise(F.col("c2"))
         return j.select(F.col("loan_id"), F.col("t").alias("month"), pick.alias(name)).where(F.col(name).isNotNull())
 
@@ -246,7 +247,7 @@ def ifrs_buckets(df: DataFrame) -> DataFrame:
     )
 
 
-def client_contamination(df: DataFrame) -> DataFrame:
+def client_contamination(df: DataFrame, salts: int = 32) -> DataFrame:
     """Worst IFRS state and status over the client's loans in the month, now
     and next month; NULL when any of the client's values is NULL."""
     keys = ["client_id", "month"]
@@ -260,7 +261,7 @@ def client_contamination(df: DataFrame) -> DataFrame:
         worst("status").alias("client_status"),
         worst("next_status").alias("next_client_status"),
     )
-    return df.join(agg, keys, "left")
+    return salted_join(df, agg, keys, "left", salts=salts)
 
 
 def top_sector_groups(reporting: DataFrame, t_last, k: int) -> DataFrame:

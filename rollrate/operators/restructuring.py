@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rollrate.config import Config
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
+from rollrate.functions.skew import salted_join
 from rollrate.functions.windows import (
     by_loan,
     loan_to_date,
@@ -104,7 +105,7 @@ def old_summary(hist: DataFrame) -> DataFrame:
         F.count_if(F.col("d").isNull()).alias("d_nulls"),
     )
     second = (
-        old.join(first.select(*KEYS, "old_min1", "a_arg", "d_arg"), KEYS)
+        salted_join(old, first.select(*KEYS, "old_min1", "a_arg", "d_arg"), KEYS)
         .groupBy(*KEYS)
         .agg(
             F.min(F.when(F.col("loan_id") != F.col("old_min1"), F.col("loan_id"))).alias("old_min2"),
@@ -309,7 +310,7 @@ def replaced_loans(hist: DataFrame) -> DataFrame:
     5, reason 10 if the successor is restructured, else 3."""
     succ = reported_successors(hist)
     old_now = hist.where(F.col("was_old")).select("client_id", "month", "loan_id")
-    df = old_now.join(succ, KEYS)
+    df = salted_join(old_now, succ, KEYS)
     pick = F.when(F.col("s1.loan_id") != F.col("loan_id"), F.col("s1")).otherwise(F.col("s2"))
     df = df.withColumn("s", pick).where(F.col("s").isNotNull())
     return df.select(
@@ -342,7 +343,7 @@ def replacement_links(hist: DataFrame) -> DataFrame:
         F.col("restructured").alias("new_restructured"), F.col("refinanced").alias("new_refinanced"),
     )
     return (
-        old.join(new, KEYS)
+        salted_join(old, new, KEYS, spread_by="old_loan_id")
         .where(F.col("old_loan_id") != F.col("new_loan_id"))
         .select(
             "client_id", "old_loan_id", "new_loan_id", "month", "new_restructured", "new_refinanced",
@@ -353,7 +354,7 @@ def replacement_links(hist: DataFrame) -> DataFrame:
 
 def event_links(links: DataFrame, months: DataFrame, new_filter: Column) -> DataFrame:
     """Links of firing client-months whose new loan passes ``new_filter``."""
-    return links.where(new_filter).join(months, KEYS).select(
+    return salted_join(links.where(new_filter), months, KEYS, spread_by="old_loan_id").select(
         "client_id", "new_loan_id", "old_loan_id", "month", "reason"
     )
 
@@ -389,7 +390,7 @@ def event_roles(hist: DataFrame, linked: DataFrame, config: Config, restr: DataF
     )
     old_rows = hist.where(F.col("was_old")).select("client_id", "month", "loan_id")
     refi_old = (
-        old_rows.join(u, KEYS)
+        salted_join(old_rows, u, KEYS, salts=config.skew_salts)
         .where((F.col("u_n") >= 2) | (F.col("u_one") != F.col("loan_id")))
         .select("loan_id", "month", F.lit(2).alias("prio"), "reason", F.lit(True).alias("pot_refi"), F.lit(False).alias("pot_restr"))
     )

@@ -59,7 +59,7 @@ def stage_two(book: Book, one: DataFrame) -> DataFrame:
     df = M.writeoff_transitions(df, cfg)
     df = M.censor_last_month(df, t_last)
     df = M.ifrs_buckets(df)
-    df = M.client_contamination(df)
+    df = M.client_contamination(df, cfg.skew_salts)
     fcy = book.rates.where(F.col("currency") == cfg.reporting_currency).select(
         "month", F.col("fx_rate").alias("fcy_rate")
     )
