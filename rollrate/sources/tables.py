@@ -42,3 +42,16 @@ class Inputs:
             fx=read_table(spark, base, FX_QUOTES),
             text=read_table(spark, base, SNAPSHOT_TEXT) if with_text else None,
         )
+
+    @classmethod
+    def from_workbooks(cls, spark: SparkSession, folder: str, file_glob: str = "*.xlsx") -> "Inputs":
+        """The three sheets of every monthly workbook in ``folder``, typed the
+        same way as sheets delivered as raw text."""
+        from rollrate.sources import text, workbook
+
+        portfolio = text.parse(workbook.scan_workbooks(spark, folder, workbook.PORTFOLIO, file_glob))
+        return cls(
+            snapshots=portfolio.drop("month"),
+            writeoffs=workbook.typed_writeoffs(workbook.scan_workbooks(spark, folder, workbook.WRITE_OFFS, file_glob)),
+            fx=workbook.typed_fx(workbook.scan_workbooks(spark, folder, workbook.FX_RATES, file_glob)),
+        )
