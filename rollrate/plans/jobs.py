@@ -543,7 +543,7 @@ def trailing_repaid(spark: SparkSession, base: str) -> DataFrame:
 def trailing_expected(spark: SparkSession, base: str) -> DataFrame:
     b = _book(spark, base)
     v = repayment.with_schedule_terms(repayment.version_terms(b.panel), b.config)
-    return v.select("loan_id", "month", repayment.trailing_expected(v, b.config, b.first_month).alias("expected"))
+    return repayment.with_trailing_expected(v, b.config, b.first_month).select("loan_id", "month", "expected")
 
 
 def scheduled_balance_gap(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,11 @@ from pyspark.sql import SparkSession
 # skew-join splitting for the umbrella client), UTC dates and ANSI casts.
 # Joins keyed by loan and month may reuse a partitioning by loan alone, so the
 # panel, hash-partitioned by loan once, is not shuffled again for them.
+# Python call-site capture for error messages costs extra JVM round trips for
+# every column expression; the reports build plans of thousands of
+# expressions, so it is off (it is read once, when the session starts).
 RECOMMENDED = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -33,6 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rollr
         builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
