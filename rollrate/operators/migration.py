@@ -260,8 +260,9 @@ def client_contamination(df: DataFrame, salts: int = 32) -> DataFrame:
         worst("next_ifrs_bucket").alias("next_client_bucket"),
         worst("status").alias("client_status"),
         worst("next_status").alias("next_client_status"),
+        F.count(F.lit(1)).alias("_rows"),
     )
-    return salted_join(df, agg, keys, "left", salts=salts)
+    return salted_join(df, agg, keys, "left", salts=salts, counts=agg, rows="_rows").drop("_rows")
 
 
 def top_sector_groups(reporting: DataFrame, t_last, k: int) -> DataFrame:

@@ -105,7 +105,7 @@ def old_summary(hist: DataFrame) -> DataFrame:
         F.count_if(F.col("d").isNull()).alias("d_nulls"),
     )
     second = (
-        salted_join(old, first.select(*KEYS, "old_min1", "a_arg", "d_arg"), KEYS)
+        salted_join(old, first.select(*KEYS, "old_min1", "a_arg", "d_arg"), KEYS, counts=first, rows="n_old")
         .groupBy(*KEYS)
         .agg(
             F.min(F.when(F.col("loan_id") != F.col("old_min1"), F.col("loan_id"))).alias("old_min2"),
