@@ -20,3 +20,9 @@ def scalar(df: DataFrame, expr) -> object:
     """One aggregate value of ``df`` (e.g. the latest month), fetched once."""
     row = df.agg(expr.alias("v")).first()
     return None if row is None else row["v"]
+
+
+def scalars(df: DataFrame, *exprs) -> tuple:
+    """Several aggregate values of ``df`` from one job."""
+    row = df.agg(*[e.alias(f"v{i}") for i, e in enumerate(exprs)]).first()
+    return tuple(None if row is None else row[f"v{i}"] for i in range(len(exprs)))

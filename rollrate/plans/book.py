@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollrate.config import DEFAULT, Config
-from rollrate.functions.sizing import scalar
+from rollrate.functions.sizing import scalars
 from rollrate.functions.windows import with_neighbours
 from rollrate.functions.materialize import materialize
 from rollrate.operators import arrears, currency, panel
@@ -49,12 +49,17 @@ class Book:
         return snaps.where(F.col("client_id").isNotNull()).select(F.trunc("report_date", "month").alias("month"))
 
     @cached_property
+    def month_bounds(self) -> tuple:
+        """First and last month of the panel, from one scan."""
+        return scalars(self._keyed_months(), F.min("month"), F.max("month"))
+
+    @property
     def first_month(self):
-        return scalar(self._keyed_months(), F.min("month"))
+        return self.month_bounds[0]
 
-    @cached_property
+    @property
     def last_month(self):
-        return scalar(self._keyed_months(), F.max("month"))
+        return self.month_bounds[1]
 
     # -- currency -------------------------------------------------------
     @cached_property
