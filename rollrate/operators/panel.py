@@ -42,7 +42,6 @@ def client_type_word(c: Column) -> Column:
 class CleanResult:
     panel: DataFrame  # one row per loan and month
     rejected: DataFrame  # raw rows that cannot be keyed, with a reason
-    restated: DataFrame  # loan-months delivered with more than one distinct row
 
 
 def keyed_rows(raw: DataFrame) -> DataFrame:
@@ -102,8 +101,7 @@ def clean_portfolio(raw: DataFrame, config: Config) -> CleanResult:
             }
         )
     )
-    restated = duplicate_keys(raw).where(F.col("distinct_rows") > 1)
-    return CleanResult(panel=panel, rejected=rejected, restated=restated)
+    return CleanResult(panel=panel, rejected=rejected)
 
 
 def published_panel(panel: DataFrame) -> DataFrame:
