@@ -54,10 +54,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Uses the session's checkpoint folder; only when none is set (local
-    runs and tests) does it create one of its own."""
+    """The session's checkpoint folder. Only a local master, where driver and
+    executors share one disk, gets a temporary folder when none is set."""
     d = checkpoint_dir(spark)
     if not d:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="rollrate-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
