@@ -29,26 +29,21 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     )
     while True:
         top = _lowest(edges)
+        higher = top.select(F.col("component").alias("next"), F.col("node").alias("component"))
+        if edges.count() == top.count() and edges.join(higher, "component", "left_semi").isEmpty():
+            break
         jumped = stage(
-            edges.join(top.withColumnsRenamed({"node": "component", "top": "next"}), "component", "left")
-            .select("node", F.coalesce("next", "component").alias("component"), F.col("next").isNotNull().alias("moved")),
-            "jumped",
+            edges.join(higher, "component", "left").select("node", F.coalesce("next", "component").alias("component")), "jumped"
         )
-        moved = jumped.where("moved").limit(1).count()
-        if not moved and edges.count() == top.count():
-            break
         top = _lowest(jumped)
-        hung = jumped.join(top, "node").where(F.col("component") != F.col("top"))
+        hung = jumped.join(top.withColumnRenamed("component", "top"), "node").where(F.col("component") != F.col("top"))
         edges = stage(
-            hung.select(F.col("component").alias("node"), F.col("top").alias("component"))
-            .unionByName(top.withColumnRenamed("top", "component"))
-            .distinct(),
-            "links",
+            hung.select(F.col("component").alias("node"), F.col("top").alias("component")).unionByName(top).distinct(), "links"
         )
     roots = edges.select(F.col("component").alias("node"), "component").distinct()
-    return stage(edges.unionByName(roots), "components")
+    return edges.unionByName(roots)
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
     """The smallest node that each node points to."""
-    return stage(edges.groupBy("node").agg(F.min("component").alias("top")), "lowest")
+    return stage(edges.groupBy("node").agg(F.min("component").alias("component")), "lowest")

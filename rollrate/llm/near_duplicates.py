@@ -9,9 +9,10 @@ sets of word shingles; a group is a connected component of links.
 2. Classes that share a band key are candidates. A document of a large group
    is compared with one chosen centre of a shared band at a time, not with the
    whole group; what is confirmed merges, and the next round's centres differ.
-3. When a round merges nothing, or after ``ROUNDS`` rounds, the classes that
-   still share a band across different components are compared with each other,
-   each such pair once, so no link between components is left out.
+3. Once a round confirms few of its pairs, the classes that still share a band
+   across different components are compared with each other, so no link between
+   components is left out. In a large group of edited copies most of these pairs
+   fall short by a little, so these classes get a finer sketch first.
 
 Odd sketches turn away unlikely pairs before any text is read. The links are
 then confirmed on the full sets, read from the documents again. At similarity
@@ -24,6 +25,9 @@ one id count as one document that holds all their sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -35,12 +39,15 @@ from rollrate.llm import shingles as sh
 from rollrate.llm.columns import packed, quoted, unpacked
 from rollrate.llm.components import connected_components
 
-# Star rounds before the remaining candidates are compared pair by pair.
-ROUNDS = 4
+# Stars are drawn again while at least this share of a round's pairs is linked.
+WORTH = 0.25
 
 # A pair is turned away when its sketches estimate a similarity this far below
-# the threshold, over six standard deviations of the estimate.
-MARGIN = 0.3
+# the threshold: over four standard deviations of the estimate.
+MARGINS = {sh.COARSE: 0.2, sh.FINE: 0.045}
+
+# Shingles of the texts that one task keeps parsed while it compares pairs.
+PARSED = 4_000_000
 
 SKETCHED = "id long, n_shingles long, digest string, bands array<long>, sketch array<long>"
 
@@ -94,18 +101,18 @@ def _links(texts: DataFrame, sketched: DataFrame, classes: DataFrame, width: int
     banded = firsts.select("id", F.explode("bands").alias("band"))
     shared = stage(banded.groupBy("band").count().where("count > 1").select("band"), "shared")
     members = stage(banded.join(shared, "band").distinct(), "members")
-    sketches = firsts.select("id", "n_shingles", "sketch")
+    sketches = firsts.select("id", "n_shingles", "sketch", "bands")
 
     links = stage(members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), "confirmed")
     labelled = members.withColumn("component", F.col("id"))
-    for turn in range(ROUNDS):
+    for turn in count():
         pairs = stage(_likely(_stars(labelled, turn), sketches, percent), "pairs")
         found = _confirmed(pairs, texts, width, percent)
-        if found.isEmpty():
-            break
         links = links.unionByName(found)
         labelled = stage(_labelled(members, links), "labelled")
-    rest = stage(_across(labelled, sketches, percent), "pairs")
+        if found.count() <= WORTH * pairs.count():
+            break
+    rest = stage(_across(labelled, sketches, _finer(labelled, texts, width), percent), "pairs")
     return links.unionByName(_confirmed(rest, texts, width, percent))
 
 
@@ -146,28 +153,45 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(_possible(percent)).select("a", "b")
 
 
-def _across(labelled: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """All possible pairs of classes that share a band but no component."""
-    full = stage(labelled.join(sketches, "id"), "sides")
-    a = full.select("band", F.col("id").alias("a"), F.col("component").alias("c_a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("s_a"))
-    b = full.select("band", F.col("id").alias("b"), F.col("component").alias("c_b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("s_b"))
-    met = a.join(b, (a["band"] == b["band"]) & (F.col("c_a") < F.col("c_b")) & _possible(percent))
-    return met.select("a", "b").distinct()
+def _finer(labelled: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    wanted = small_side(stage(labelled.select("id").distinct(), "wanted"))
+    return texts.join(wanted, "id", "left_semi").mapInPandas(_fine_sketcher(width), "id long, fine array<long>")
+
+
+def _across(labelled: DataFrame, sketches: DataFrame, finer: DataFrame, percent: int) -> DataFrame:
+    """All possible pairs of classes that share a band but no component. A pair
+    comes from the first band that it shares."""
+    earlier = F.expr("slice(bands, 1, array_position(bands, band) - 1)").alias("earlier")
+    full = stage(labelled.join(sketches, "id").join(finer, "id").select("id", "band", "component", "n_shingles", "sketch", "fine", earlier), "sides")
+    a = full.select(F.col("band").alias("band_a"), F.col("id").alias("a"), F.col("component").alias("c_a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("s_a"), F.col("fine").alias("f_a"), F.col("earlier").alias("e_a"))
+    b = full.select(F.col("band").alias("band_b"), F.col("id").alias("b"), F.col("component").alias("c_b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("s_b"), F.col("fine").alias("f_b"), F.col("earlier").alias("e_b"))
+    possible = _possible(percent) & (_differing("f_a", "f_b") <= _most(percent, sh.FINE))
+    return a.join(
+        b, (F.col("band_a") == F.col("band_b")) & (F.col("c_a") < F.col("c_b")) & possible & ~F.arrays_overlap("e_a", "e_b")
+    ).select("a", "b")
 
 
 def _possible(percent: int) -> Column:
-    """Whether the smaller set is large enough, and the sketches' estimate,
-    1 + bits / (4 * samples) * ln(1 - 2 * differing / bits), is near enough."""
-    least = percent / 100 - MARGIN
-    differing = sum((F.bit_count(F.col("s_a")[k].bitwiseXOR(F.col("s_b")[k])) for k in range(sh.SKETCH_BITS // 64)), F.lit(0))
-    most = sh.SKETCH_BITS / 2 * (1 - float(np.exp((least - 1) * 4 * sh.SAMPLES / sh.SKETCH_BITS)))
+    """Whether the smaller set is large enough and the sketches are near."""
     sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return sizes & (differing <= F.lit(most))
+    differing = reduce(add, [F.bit_count(F.col("s_a")[k].bitwiseXOR(F.col("s_b")[k])) for k in range(sh.COARSE[1] // 64)])
+    return sizes & (differing <= _most(percent, sh.COARSE))
+
+
+def _differing(a: str, b: str) -> Column:
+    """Bits that differ. As array functions the condition stays short enough
+    for the JVM to compile."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), add)
+
+
+def _most(percent: int, kind: tuple[int, int]) -> Column:
+    return F.lit(int(sh.most_differing_bits(percent / 100 - MARGINS[kind], *kind)))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
-    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    ends = pairs.select(F.col("a").alias("id")).distinct().unionByName(pairs.select(F.col("b").alias("id")).distinct())
+    wanted = stage(ends.distinct(), "wanted")
     known = stage(texts.join(small_side(wanted), "id", "left_semi"), "texts")
     both = pairs.join(known.select(F.col("id").alias("a"), F.col("text").alias("t_a")), "a").join(
         known.select(F.col("id").alias("b"), F.col("text").alias("t_b")), "b"
@@ -181,22 +205,36 @@ def _sketcher(width: int):
             rows = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
                 found = sh.shingle_set(text, width)
-                samples = sh.minima(found)
-                rows.append((key, len(found), sh.digest(found), sh.band_keys(samples), sh.odd_sketch(samples)))
+                samples = sh.minima(found, sh.COARSE[0])
+                rows.append((key, len(found), sh.digest(found), sh.band_keys(samples), sh.odd_sketch(samples, sh.COARSE[1])))
             yield pd.DataFrame(rows, columns=["id", "n_shingles", "digest", "bands", "sketch"])
 
     return sketch
 
 
+def _fine_sketcher(width: int):
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sketches = [sh.odd_sketch(sh.minima(sh.shingle_set(text, width), sh.FINE[0]), sh.FINE[1]) for text in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "fine": sketches})
+
+    return sketch
+
+
 def _comparer(width: int, percent: int):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, right = None, None  # the join leaves pairs of one centre together
+        parsed: dict[str, np.ndarray] = {}
+        size = 0
         for batch in batches:
             same = []
-            for a, b in zip(batch["t_a"], batch["t_b"], strict=True):
-                if right is None or b != last:
-                    last, right = b, sh.shingle_set(b, width)
-                left = sh.shingle_set(a, width)
+            for texts in zip(batch["t_a"], batch["t_b"], strict=True):
+                for text in texts:
+                    if text not in parsed:
+                        if size > PARSED:
+                            parsed, size = {t: parsed[t] for t in texts if t in parsed}, 0
+                        parsed[text] = sh.shingle_set(text, width)
+                        size += len(parsed[text])
+                left, right = (parsed[text] for text in texts)
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 same.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.loc[same, ["a", "b"]]

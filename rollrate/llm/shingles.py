@@ -7,20 +7,27 @@ counts as one run; a text without words has an empty set.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 BANDS, ROWS = 40, 5
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
 
-# Sets are hashed in slices, so that memory does not follow the text's length.
-SLICE = 1024
+# (samples, bits) of the odd sketch beside the bands, and of the finer one for
+# documents that still need comparing.
+COARSE = (BANDS * ROWS, 512)
+FINE = (4096, 4096)
+
+# Values hashed at a time, so that memory does not follow the text's length.
+AT_ONCE = 200_000
+
 
-_random = np.random.default_rng(20)
-_FLIP = _random.integers(0, 2**32, SAMPLES, dtype=np.uint32)[:, None]
-_FACTOR = _random.integers(0, 2**31, SAMPLES, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
-_INDEX = np.arange(SAMPLES, dtype=np.uint64)
+@cache
+def hash_functions(samples: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(20)
+    flips = random.integers(0, 2**32, samples, dtype=np.uint32)[:, None]
+    return flips, random.integers(0, 2**31, samples, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -43,12 +50,14 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(joined)
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of the hash functions."""
+def minima(shingles: np.ndarray, samples: int) -> np.ndarray:
+    """The smallest value of the set under each of ``samples`` hash functions."""
+    flips, factors = hash_functions(samples)
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    best = np.full(SAMPLES, 2**32 - 1, np.uint32)
-    for k in range(0, len(low), SLICE):
-        np.minimum(best, ((low[k : k + SLICE] ^ _FLIP) * _FACTOR).min(axis=1), out=best)
+    best = np.full(samples, 2**32 - 1, np.uint32)
+    step = AT_ONCE // samples
+    for k in range(0, len(low), step):
+        np.minimum(best, ((low[k : k + step] ^ flips) * factors).min(axis=1), out=best)
     return best
 
 
@@ -61,16 +70,22 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
+def odd_sketch(samples: np.ndarray, bits: int) -> np.ndarray:
     """Parity bitmap of the samples as signed 64-bit words: a bit is set when
     an odd number of (function, minimum) pairs falls on it. Equal samples of
     two sets cancel out in the XOR of their bitmaps, so the bits left count
     the samples that differ."""
-    place = mixed((_INDEX << np.uint64(32)) + samples) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(place.astype(np.int64), minlength=SKETCH_BITS) & 1
+    place = mixed((np.arange(len(samples), dtype=np.uint64) << np.uint64(32)) + samples) % np.uint64(bits)
+    odd = np.bincount(place.astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def most_differing_bits(similarity: float, samples: int, bits: int) -> float:
+    """The bits expected to differ between the sketches of two sets of this
+    Jaccard similarity; more differ when they are less alike."""
+    return bits / 2 * (1 - float(np.exp((similarity - 1) * 4 * samples / bits)))
+
+
 def digest(shingles: np.ndarray) -> str:
     """Equal for equal sets."""
     return xxh3_128_hexdigest(shingles.tobytes())
