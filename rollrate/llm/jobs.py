@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rollrate.functions.stage import new_path, stage
 from rollrate.llm.embedding_duplicates import near_duplicate_vectors
+from rollrate.llm.licences import licence_notices
+from rollrate.llm.main_text import with_main_text
 from rollrate.llm.mixing import mixed
 from rollrate.llm.near_duplicates import near_duplicates
 from rollrate.llm.packing import batches
@@ -92,3 +94,14 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.98 and equal labels."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return with_main_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    found = licence_notices(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "paragraph", "family", "probability", "confirmed", "notice")

@@ -111,8 +111,9 @@ def judged(rows: DataFrame, usual: DataFrame) -> DataFrame:
 
 
 def passing(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that pass the rules."""
-    rows = measured(docs, text, lang)
+    """The rows of ``docs`` that pass the rules. They are staged with their
+    measures, so that each text is measured once."""
+    rows = stage(measured(docs, text, lang), "measures")
     return unpacked(judged(rows, references(rows)).where("kept"))
 
 
