@@ -81,7 +81,7 @@ TEMPLATES = {
         "a general version of the text under license",
     ],
 }
-MENTIONS = r"(?i)licen[cs]e|copyright|permission|redistribut|public domain|\bspdx\b"
+MENTIONS = ["licen", "copyright", "permission", "redistribut", "public domain", "spdx"]
 SUREST = 0.5
 CONFIRMING = 0.6  # of a template's word pairs
 
@@ -118,9 +118,9 @@ def licence_notices(docs: DataFrame, text: str = "text") -> DataFrame:
     (its text), ``family``, ``probability`` and ``confirmed``."""
     families, weights, bias = trained()
     rows = packed(docs, text=F.col(quoted(text)).cast("string"))
-    lines = rows.where(F.col("text").rlike(MENTIONS)).select("row", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
+    lines = rows.where(_mentions("text")).select("row", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
     words = F.array_remove(F.split(F.lower(F.regexp_replace("notice", r"[^\p{L}]+", " ")), " "), "")
-    split = lines.where(F.col("notice").rlike(MENTIONS)).withColumn("words", words)
+    split = lines.where(_mentions("notice")).withColumn("words", words)
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
     split = split.withColumn("terms", F.array_distinct(F.concat("words", pairs)))
     odds = split.withColumn("odds", F.array(*[F.lit(bias[f]) + _weight(weights[f]) for f in families]))
@@ -131,6 +131,10 @@ def licence_notices(docs: DataFrame, text: str = "text") -> DataFrame:
     return unpacked(scored.withColumn("confirmed", _confirmed()), "paragraph", "notice", "family", "probability", "confirmed")
 
 
+def _mentions(text: str) -> Column:
+    return reduce(or_, [F.lower(text).contains(word) for word in MENTIONS])
+
+
 def _weight(weights: dict[str, float]) -> Column:
     known = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
     return F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + F.coalesce(F.element_at(known, term), F.lit(0.0)))

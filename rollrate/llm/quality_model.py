@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -48,11 +49,12 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
-    scores: np.ndarray
+    scores: list[float]
     bias: float
 
     def word(self, word: str) -> float:
-        return float(self.scores[word_features(word)].mean())
+        features = word_features(word)
+        return sum(map(self.scores.__getitem__, features)) / len(features)
 
     def probability(self, mean: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(mean + self.bias)))
@@ -66,7 +68,15 @@ def words_of(text: str | None) -> list[str]:
 def word_features(word: str) -> list[int]:
     marked = f"<{word}>"
     grams = [marked[k : k + n] for n in GRAMS for k in range(len(marked) - n + 1)]
-    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % FEATURES for g in (marked, *grams)]
+    return [_feature(marked), *map(_gram, grams)]
+
+
+def _feature(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "surrogatepass")) % FEATURES
+
+
+# N-grams recur far more often than words.
+_gram = lru_cache(1 << 18)(_feature)
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training(), key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
@@ -101,7 +111,7 @@ def fitted(examples: list[tuple[int, np.ndarray, np.ndarray]], training: Trainin
         vectors[features] -= training.rate * rate * np.outer(weights, layer @ error)
         layer -= 0.5 * rate * np.outer(mean, error)
         bias -= 0.1 * rate * error
-    return QualityModel((vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
+    return QualityModel((vectors @ (layer[:, 1] - layer[:, 0])).tolist(), float(bias[1] - bias[0]))
 
 
 def scored(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

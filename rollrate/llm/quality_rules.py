@@ -29,6 +29,7 @@ COMMON_WORDS = {
     "es": "de la que el en los se del las un por con no una su para es al lo".split(),
     "fr": "de la le et les des en un une du que est pour qui dans par sur au avec pas".split(),
 }
+LONGEST_LIST = max(map(len, COMMON_WORDS.values()))
 
 FEWEST_WORDS = 10
 MOST_REPEATED = 20  # percent of the words
@@ -46,11 +47,14 @@ def measured(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFra
     known = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise("")
     words = F.array_remove(F.split(F.translate("text", "\t\n\x0b\x0c\r", " " * 5), " "), "")
     split = rows.select("row", known.alias("language"), "text", words.alias("words"))
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
     grams = F.when(
-        F.size("words") >= RUN, F.transform(F.sequence(F.lit(1), F.size("words") - RUN + 1), lambda k: F.xxhash64(F.slice("words", k, RUN)))
+        F.size("hashes") >= RUN,
+        F.transform(F.sequence(F.lit(0), F.size("hashes") - RUN), lambda k: F.xxhash64(*[F.get("hashes", k + j) for j in range(RUN)])),
     ).otherwise(F.array().cast("array<long>"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     common = F.coalesce(*[F.when(F.col("language") == lang, F.array(*map(F.lit, found))) for lang, found in COMMON_WORDS.items()], F.array().cast("array<string>"))
+    split = split.select("*", hashes.alias("hashes"), common.alias("common"))
     counted = split.select(
         "row",
         "language",
@@ -62,8 +66,7 @@ def measured(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFra
         _count("text", r"\p{Nd}").alias("n_digits"),
         lines.alias("lines"),
         grams.alias("grams"),
-        common.alias("common"),
-        F.filter("words", lambda word: F.array_contains(common, word)).alias("met"),
+        F.array(*[_times(k) for k in range(LONGEST_LIST)]).alias("met"),
     )
     places = F.sort_array(F.arrays_zip("grams", F.sequence(F.lit(1), F.size("grams")).alias("place")))
     repeated = F.size(F.array_distinct("grams")) < F.size("grams")
@@ -79,25 +82,24 @@ def measured(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFra
     )
     other = F.col("word_chars") - F.col("n_letters") - F.col("n_digits") - F.col("n_symbols")
     characters = F.array(F.col("n_letters") - F.col("n_upper"), "n_upper", "n_digits", "n_symbols", F.greatest(other, F.lit(0)))
-    met = F.transform("common", lambda word: F.size(F.filter("met", lambda found: found == word)).cast("long"))
+    rest = F.col("n_words") - F.aggregate("met", F.lit(0).cast("long"), add)
     return sorted_grams.select(
         "row",
         "language",
         *MEASURES[:-1],
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         _shares(characters).alias("characters"),
-        _shares(F.concat(met, F.array(F.col("n_words") - F.size("met")))).alias("vocabulary"),
+        _shares(F.concat("met", F.array(rest))).alias("vocabulary"),
     ).withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
 
 def references(rows: DataFrame) -> DataFrame:
     """Mean histograms per language, at most one row for each known one and one
     for all others."""
-    longest = max(map(len, COMMON_WORDS.values())) + 1
     usual = rows.where(~F.col("base_failed") & (F.col("n_words") >= SHORTEST))
     means = usual.groupBy("language").agg(
         F.array(*[F.avg(F.get("characters", F.lit(k))) for k in range(5)]).alias("usual_characters"),
-        F.array(*[F.avg(F.get("vocabulary", F.lit(k))) for k in range(longest)]).alias("usual_vocabulary"),
+        F.array(*[F.avg(F.get("vocabulary", F.lit(k))) for k in range(LONGEST_LIST + 1)]).alias("usual_vocabulary"),
     )
     return stage(means, "references")
 
@@ -124,6 +126,12 @@ def distance(p: str, q: str) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), add), F.lit(0.0)) / 2)
 
 
+def _times(k: int) -> Column:
+    """How often the language's common word ``k`` occurs."""
+    others = F.size(F.array_remove("words", F.get("common", F.lit(k))))
+    return F.when(F.size("common") > k, F.size("words") - others).otherwise(0).cast("long")
+
+
 def _shares(counts: Column) -> Column:
     total = F.aggregate(counts, F.lit(0).cast("long"), add)
     return F.transform(counts, lambda n: n / F.greatest(total, F.lit(1)))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
@@ -114,8 +115,8 @@ def encoder(model: str) -> Callable[[str], bytes]:
             known.clear()
         pieces = _PIECE.findall(text)
         new = list({piece for piece in pieces if piece not in known})
-        for piece, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            known[piece] = np.array(found.ids, "<i4").tobytes()
+        for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[piece] = array("i", found.ids).tobytes()
         return b"".join(map(known.__getitem__, pieces))
 
     return encode
