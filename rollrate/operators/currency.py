@@ -29,13 +29,13 @@ def resolve_local_currency(snapshots: DataFrame, fx: DataFrame, config: Config)
     """The configured local currency, else the single unquoted loan currency."""
     if config.local_currency:
         return config.local_currency
-    found = [r["currency"] for r in unquoted_currencies(snapshots, fx).limit(50).collect()]
-    if len(found) != 1:
+    names = F.array_join(F.array_sort(F.collect_list("currency")), ", ")
+    found = unquoted_currencies(snapshots, fx).agg(F.count(F.lit(1)).alias("n"), names.alias("names")).first()
+    if found["n"] != 1:
         raise LocalCurrencyError(
-            "expected exactly one loan currency without an FX quote, found: "
-            + (", ".join(sorted(found)) if found else "none")
+            "expected exactly one loan currency without an FX quote, found: " + (found["names"] or "none")
         )
-    return found[0]
+    return found["names"]
 
 
 def local_currency_frame(snapshots: DataFrame, fx: DataFrame) -> DataFrame:

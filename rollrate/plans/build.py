@@ -91,7 +91,7 @@ def stage_two(book: Book, one: DataFrame) -> DataFrame:
     return df.drop(*[c for c in HELPERS if c in df.columns])
 
 
-def _work_key(book: Book, base: str) -> str:
+def work_key(book: Book, base: str) -> str:
     """Identifies a build: the dataset folder, the size and modification time
     of every input file, and the configuration. Changed inputs give a new key,
     so stage tables of other data are never reused."""
@@ -133,7 +133,7 @@ class MigrationBuild:
 def default_workdir(book: Book, base: str) -> str:
     """A build folder under the session's shared checkpoint folder."""
     root = checkpoint_dir(book.spark) or ensure_checkpoint_dir(book.spark)
-    return f"{root.rstrip('/')}/rollrate-builds/{_work_key(book, base)}"
+    return f"{root.rstrip('/')}/rollrate-builds/{work_key(book, base)}"
 
 
 def migration_table(book: Book, workdir: str | None = None) -> DataFrame:

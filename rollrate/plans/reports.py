@@ -43,10 +43,11 @@ _BUILT: dict[tuple, tuple[Book, DataFrame]] = {}
 
 
 def migration(spark: SparkSession, base: str, config: Config = DEFAULT) -> tuple[Book, DataFrame]:
-    """The book and its migration table, built once per session."""
-    key = (spark.sparkContext.applicationId, base, config)
+    """The book and its migration table, built once per session and state of
+    the input files."""
+    book = Book.read(spark, base, config)
+    key = (spark.sparkContext.applicationId, build.work_key(book, base))
     if key not in _BUILT:
-        book = Book.read(spark, base, config)
         _BUILT[key] = (book, build.migration_table(book))
     return _BUILT[key]
 

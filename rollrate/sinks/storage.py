@@ -79,3 +79,8 @@ def file_fingerprint(spark: SparkSession, path: str) -> str:
         st = it.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return "|".join(sorted(parts))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()

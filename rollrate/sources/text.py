@@ -39,7 +39,9 @@ def cell(c: str) -> Column:
 
 
 def number(c: Column) -> Column:
-    return c.try_cast("double")
+    """A decimal number; other text that a cast would take, such as ``NaN`` or
+    ``12d``, gives NULL."""
+    return F.when(c.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), c).try_cast("double")
 
 
 def parse_cell(name: str, data_type) -> Column:

@@ -118,15 +118,15 @@ def text_schema(layout: SheetLayout) -> StructType:
 def _decoder(layout: SheetLayout):
     names = [*layout.columns, "source_file", "source_row"]
     width = len(layout.columns)
-    first_data = layout.skip_rows + 1 + layout.dropped_rows  # zero-based offset of the first kept row
+    first_data = layout.skip_rows + 1 + layout.dropped_rows  # sheet rows before the first kept one
 
     def decode(batches):
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 name = posixpath.basename(path)
                 cols = {n: [] for n in names}
-                for offset, (row_no, cells) in enumerate(sheet_rows(content, layout.sheet)):
-                    if offset < first_data or not any(c not in (None, "") for c in cells):
+                for row_no, cells in sheet_rows(content, layout.sheet):
+                    if row_no <= first_data or not any(c not in (None, "") for c in cells):
                         continue
                     cells = (cells + [None] * width)[:width]
                     for n, v in zip(layout.columns, cells):
