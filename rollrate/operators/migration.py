@@ -148,27 +148,24 @@ def successor_candidates(
 
 
 def resolve_successor(df: DataFrame, succ: DataFrame) -> DataFrame:
-    """One successor per old loan and month, applied in the rules' order: a
-    hidden-refinancing link sets next status 2, a reported refinanced
-    successor 3, a restructuring link 4 (unless a reported successor exists),
-    a reported restructured successor 5; the successor id follows the kind
-    that set the final status."""
-    df = df.join(succ, ["loan_id", "month"], "left")
-    ns = F.col("next_status")
-    ns = F.when(F.col("h4_successor").isNotNull(), F.lit(D.POTENTIAL_REFINANCED)).otherwise(ns)
-    ns = F.when(F.coalesce(F.col("rep_refinanced"), F.lit(False)), F.lit(D.REFINANCED)).otherwise(ns)
-    ns = F.when(
-        (F.col("rep_successor").isNull() & F.col("h8_successor").isNotNull()) | F.coalesce(ns == D.POTENTIAL_RESTRUCTURED, F.lit(False)),
-        F.lit(D.POTENTIAL_RESTRUCTURED),
-    ).otherwise(ns)
-    ns = F.when(F.coalesce(F.col("rep_restructured"), F.lit(False)), F.lit(D.RESTRUCTURED)).otherwise(ns)
-    df = df.withColumn("next_status", ns)
-    sid = F.col("rep_successor")
-    sid = F.when(F.col("h4_successor").isNotNull() & (F.col("next_status") == D.POTENTIAL_REFINANCED), F.col("h4_successor")).otherwise(sid)
-    sid = F.when(F.col("h8_successor").isNotNull() & (F.col("next_status") == D.POTENTIAL_RESTRUCTURED), F.col("h8_successor")).otherwise(sid)
-    return df.withColumn("successor_id", sid).drop(
-        "h4_successor", "h8_successor", "rep_successor", "rep_restructured", "rep_refinanced"
+    """One successor per old loan and month, with the next status that its
+    link gives. A reported successor comes first, then one of a restructuring
+    event, then one of a hidden refinancing. Without a link the loan keeps its
+    own next status."""
+
+    def link(successor: str, status: Column) -> Column:
+        return F.when(F.col(successor).isNotNull(), F.struct(status.alias("status"), F.col(successor).alias("loan_id")))
+
+    reported = F.when(F.col("rep_restructured"), F.lit(D.RESTRUCTURED)).otherwise(F.lit(D.REFINANCED))
+    chosen = F.coalesce(
+        link("rep_successor", reported),
+        link("h8_successor", F.lit(D.POTENTIAL_RESTRUCTURED)),
+        link("h4_successor", F.lit(D.POTENTIAL_REFINANCED)),
     )
+    linked = succ.select("loan_id", "month", chosen.alias("link"))
+    return df.join(linked, ["loan_id", "month"], "left").withColumns(
+        {"next_status": F.coalesce("link.status", "next_status"), "successor_id": F.col("link.loan_id")}
+    ).drop("link")
 
 
 def successor_key(successor: Column, own: Column) -> Column:
