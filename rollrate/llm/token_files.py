@@ -18,7 +18,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rollrate.functions.stage import small_side, stage
 from rollrate.llm.columns import quoted
@@ -40,10 +41,12 @@ ORC = {
     "orc.bloom.filter.fpp": "0.01",
 }
 
-# Encoded words that one task remembers (some 60 MB).
-REMEMBERED = 300_000
+# Encoded words that one task remembers (some 100 MB).
+REMEMBERED = 500_000
 
 _PIECE = re.compile(r"\s*\S+|\s+")
+# A word of Latin letters, perhaps after a line end and before marks: each is a unit of the byte-level split.
+_WORD = re.compile(r"(\n?)( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?)#*$%&|]*)")
 # White space for Python but not for the tokenizer's split pattern.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -100,23 +103,51 @@ def encoder(model: str) -> Callable[[str], bytes]:
 
     The byte-level split pattern never joins a word with what follows the white
     space after it, so a word with the white space before it has the same ids
-    alone as in its text, and repeated words are looked up. A text with control
-    characters that Python alone takes for white space is encoded whole."""
+    alone as in its text, and repeated words are looked up. Plain words go
+    straight to the merge model, which skips most of an encoding's cost. A text
+    with control characters that Python alone takes for white space, or with a
+    special token, is encoded whole, as are all texts for other kinds of
+    tokenizers."""
     tokenizer = Tokenizer.from_str(model)
+    split = tokenizer.pre_tokenizer
+    by_word = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and tokenizer.normalizer is None
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    whole = re.compile("|".join([_SEPARATORS.pattern, *map(re.escape, special)]))
+    merges, letters = tokenizer.model, byte_letters()
+    space = " ".translate(letters)
     known: dict[str, bytes] = {}
 
     def ids(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+        return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    @lru_cache(1000)
+    def unit(marks: str) -> bytes:
+        return ids(marks)
+
+    def piece_ids(piece: str) -> bytes:
+        plain = _WORD.fullmatch(piece)
+        if not plain:
+            return ids(piece)
+        line, word, marks = plain.groups()
+        spelled = word.replace(" ", space) if word.isascii() else word.encode().decode("latin-1").translate(letters)
+        found = array("i", [token.id for token in merges.tokenize(spelled)]).tobytes()
+        return unit(line) + found + unit(marks) if line or marks else found
 
     def encode(text: str) -> bytes:
-        if _SEPARATORS.search(text):
+        if not by_word or whole.search(text):
             return ids(text)
         if len(known) > REMEMBERED:
             known.clear()
         pieces = _PIECE.findall(text)
-        new = list({piece for piece in pieces if piece not in known})
-        for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[piece] = array("i", found.ids).tobytes()
+        for piece in set(pieces).difference(known):
+            known[piece] = piece_ids(piece)
         return b"".join(map(known.__getitem__, pieces))
 
     return encode
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable
+    Latin-1 characters stand for themselves, the others follow from U+0100."""
+    hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    return {byte: 0x100 + k for k, byte in enumerate(hidden)}

@@ -32,6 +32,7 @@ def tokenizer():
 def docs(spark):
     """Made-up texts, with nulls, repeated rows and odd white space."""
     texts = ["the cat and the dog " * 30, "short", "", None, "a\n\n b\t c  \x1cd", "line one\nline one\nx", "Über straße ñ 漢字 <|endoftext|>!" * 3]
+    texts += ["It's l'été, x.\n\nNext\nline\n indented  twice...) don't!", "ab1 a1b µª ß÷× word，***\n", "a  <|endoftext|> b\x85c\xa0d"]
     rows = [(k, "en", "web" if k % 3 else None, t) for k, t in enumerate(texts)]
     return spark.createDataFrame([*rows, rows[0], (None, None, None, None)], DOCS)
 
