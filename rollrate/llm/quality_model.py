@@ -8,17 +8,14 @@ trained together by stochastic gradient descent in numpy on a bounded sample of
 labelled documents, whose features are counted on the executors.
 
 The trained model is linear in the features, so scoring needs one number per
-feature: each task keeps the scores of words it has met, and a text of any
-length costs one look-up per word. Only a text's own words enter its score.
+feature. A text's features are hashed with numpy from its characters, some
+thousands of words at a time. Only a text's own words enter its score.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,12 +25,17 @@ from pyspark.sql import functions as F
 from rollrate.functions.stage import stage
 from rollrate.llm.columns import packed, quoted, unpacked
 
-FEATURES = 1 << 17
-REPEAT = "<repeat>"
+BITS = 17
+FEATURES = 1 << BITS
+REPEAT = 0  # feature of a repeat mark
 GRAMS = (3, 4)
 
-# Word scores that one task remembers.
-REMEMBERED = 500_000
+# Words hashed at a time, so that memory does not follow the text's length.
+AT_ONCE = 50_000
+
+# Odd factors of the n-gram hash by place, and of the word hash.
+_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
+_BASE, _SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -49,34 +51,55 @@ class Training:
 
 @dataclass(frozen=True)
 class QualityModel:
-    scores: list[float]
+    scores: np.ndarray
     bias: float
 
-    def word(self, word: str) -> float:
-        features = word_features(word)
-        return sum(map(self.scores.__getitem__, features)) / len(features)
-
-    def probability(self, mean: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(mean + self.bias)))
+    def probability(self, text: str | None) -> float:
+        evidence = self.bias + sum(float((weights * self.scores[features]).sum()) for features, weights in features_of(text))
+        return float(0.5 + 0.5 * np.tanh(evidence / 2))
 
 
-def words_of(text: str | None) -> list[str]:
+def features_of(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features of the text, block by block, each with its weight in the text's
+    mean: words weigh the same, and so do the features of one word."""
     words = (text or "").split()
-    return [REPEAT if word == before else word for word, before in zip(words, ["", *words])]
-
-
-def word_features(word: str) -> list[int]:
-    marked = f"<{word}>"
-    grams = [marked[k : k + n] for n in GRAMS for k in range(len(marked) - n + 1)]
-    return [_feature(marked), *map(_gram, grams)]
-
-
-def _feature(text: str) -> int:
-    return zlib.crc32(text.encode("utf-8", "surrogatepass")) % FEATURES
-
-
-# N-grams recur far more often than words.
-_gram = lru_cache(1 << 18)(_feature)
+    for start in range(0, len(words), AT_ONCE):
+        # The word before the block shows whether its first word repeats it.
+        before = min(start, 1)
+        features, weights = _hashed(words[start - before : start + AT_ONCE], before)
+        yield features, weights / len(words)
+
+
+def _hashed(words: list[str], before: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and weights of ``words`` without the first ``before`` ones."""
+    letters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    gap = letters == 32
+    gaps = np.flatnonzero(gap)
+    word = np.cumsum(gap) - 1
+    place = np.arange(len(letters)) - gaps[word]
+    powers = np.cumprod(np.full(int(place.max()) + 1, _BASE))
+    hashes = np.add.reduceat(letters * powers[place], gaps)[:-1]
+    repeats = np.concatenate([[False], hashes[1:] == hashes[:-1]])
+    used = ~repeats
+    used[:before] = False
+
+    features, owners = [(hashes * _SPREAD >> np.uint64(64 - BITS)).astype(np.int64)[used]], [np.flatnonzero(used)]
+    # A run of letters is an n-gram when no gap lies inside it.
+    keep = np.append(used, False)[word]
+    for n in GRAMS:
+        ends = len(letters) - n + 1
+        if ends > 0:
+            inside = keep[:ends].copy()
+            for k in range(1, n - 1):
+                inside &= ~gap[k : ends + k]
+            at = np.flatnonzero(inside)
+            key = sum((letters[at + k] * _FACTORS[k] for k in range(n)), np.uint32(n))
+            features.append((key >> np.uint32(32 - BITS)).astype(np.int64))
+            owners.append(word[at])
+    owner = np.concatenate(owners)
+    marks = int(repeats[before:].sum())
+    weights = 1 / np.bincount(owner, minlength=len(words))[owner]
+    return np.append(np.concatenate(features), REPEAT), np.append(weights, marks)
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training(), key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
@@ -103,7 +126,7 @@ def fitted(examples: list[tuple[int, np.ndarray, np.ndarray]], training: Trainin
     for step, k in enumerate(np.concatenate([random.permutation(len(examples)) for _ in range(training.epochs)]) if examples else []):
         label, features, weights = examples[k]
         rate = 1 - step / steps
-        mean = weights @ vectors[features]
+        mean = np.einsum("i,ij", weights, vectors[features])  # unlike a matrix product, on one thread
         logits = mean @ layer + bias
         share = np.exp(logits - logits.max())
         error = share / share.sum()
@@ -111,7 +134,7 @@ def fitted(examples: list[tuple[int, np.ndarray, np.ndarray]], training: Trainin
         vectors[features] -= training.rate * rate * np.outer(weights, layer @ error)
         layer -= 0.5 * rate * np.outer(mean, error)
         bias -= 0.1 * rate * error
-    return QualityModel((vectors @ (layer[:, 1] - layer[:, 0])).tolist(), float(bias[1] - bias[0]))
+    return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
 def scored(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -130,30 +153,17 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for key, label, text in zip(batch["id"], batch["label"], batch["text"], strict=True):
-            weights: Counter[int] = Counter()
-            words = Counter(words_of(text))
-            total = sum(words.values())
-            for word, n in words.items():
-                features = word_features(word)
-                for f in features:
-                    weights[f] += n / len(features) / total
-            rows.append((key, label, list(weights), list(weights.values())))
+            weights = np.zeros(FEATURES)
+            for features, shares in features_of(text):
+                weights += np.bincount(features, shares, FEATURES)
+            found = np.flatnonzero(weights)
+            rows.append((key, label, found.astype(np.int32), weights[found].astype(np.float32)))
         yield pd.DataFrame(rows, columns=["id", "label", "features", "weights"])
 
 
 def _scorer(model: QualityModel) -> Callable[[str], Column]:
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
-        for batch in batches:
-            means = []
-            for text in batch:
-                words = words_of(text)
-                if len(known) > REMEMBERED:
-                    known.clear()
-                for word in {w for w in words if w not in known}:
-                    known[word] = model.word(word)
-                means.append(sum(map(known.__getitem__, words)) / max(1, len(words)))
-            yield pd.Series(model.probability(np.array(means, float)))
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(model.probability).astype(float)
 
     return score
