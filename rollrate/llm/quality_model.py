@@ -114,7 +114,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training(), k
     )
     texts = docs.select(F.col(quoted(key)).cast("long").alias("id"), F.col(quoted(text)).cast("string").alias("text"))
     found = texts.join(F.broadcast(stage(chosen, "labels")), "id").mapInPandas(_counted, "id long, label int, features array<int>, weights array<float>")
-    return fitted([(row.label, np.array(row.features, int), np.array(row.weights, float)) for row in found.sort("id").toLocalIterator()], training)
+    sample = found.toArrow().to_pandas().sort_values(["id", "label"])
+    return fitted([(label, f.astype(int), w.astype(float)) for label, f, w in zip(sample["label"], sample["features"], sample["weights"], strict=True)], training)
 
 
 def fitted(examples: list[tuple[int, np.ndarray, np.ndarray]], training: Training) -> QualityModel:
