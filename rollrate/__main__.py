@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 
 from rollrate.plans.catalog import REPORTS
-from rollrate.session import local_session
+from rollrate.session import job_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.list or not args.report:
         print("\n".join(sorted(REPORTS)))
         return
-    spark = local_session()
+    spark = job_session()
     df = REPORTS[args.report](spark, args.folder)
     if args.csv:
         df.write.mode("errorifexists").option("header", True).csv(args.csv)

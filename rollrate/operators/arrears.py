@@ -27,6 +27,27 @@ def writeoff_dates(writeoffs: DataFrame) -> DataFrame:
     )
 
 
+def recoveries(writeoffs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per write-off month: loans, principal written off and the part of it
+    recovered since, in local currency. Amounts at write-off come from a loan's
+    earliest record that has them, the balance still owed from its latest.
+    Loans without an amount or a rate count in ``loans`` only."""
+    written, owed = F.col("principal_at_writeoff"), F.col("principal")
+    amounts = writeoffs.groupBy("loan_id").agg(
+        F.min_by(written, F.when(written.isNotNull(), F.struct("report_date", -written))).alias("written"),
+        F.min_by("currency", F.when(F.col("currency").isNotNull(), F.struct("report_date", "currency"))).alias("currency"),
+        F.max_by(owed, F.when(owed.isNotNull(), F.struct("report_date", -owed))).alias("owed"),
+    )
+    loans = writeoff_dates(writeoffs).where(F.col("written_off_on").isNotNull()).join(amounts, "loan_id")
+    priced = loans.withColumn("month", month_start(F.col("written_off_on"))).join(rates, ["month", "currency"], "left")
+    whole = priced.withColumn("rate", F.when(F.col("written").isNotNull() & F.col("owed").isNotNull(), F.col("fx_rate")))
+    return whole.groupBy("month").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.coalesce(F.sum(F.col("written") * F.col("rate")), F.lit(0.0)).alias("principal_lcy"),
+        F.coalesce(F.sum(F.greatest(F.col("written") - F.col("owed"), F.lit(0.0)) * F.col("rate")), F.lit(0.0)).alias("recovered_lcy"),
+    ).withColumn("recovered_share", F.try_divide("recovered_lcy", "principal_lcy"))
+
+
 def raw_bucket(principal: Column, days: Column, config: Config) -> Column:
     """Bucket from principal and days in arrears alone (first match wins)."""
     return (

@@ -84,7 +84,7 @@ def clean_portfolio(raw: DataFrame, config: Config) -> CleanResult:
     keyed = keyed_rows(raw)
     rejected = (
         keyed.where(F.col("client_id").isNull())
-        .select("source_file", "source_row", "loan_id", F.lit("missing_client_id").alias("reason"))
+        .select("source_file", "source_row", "loan_id", "month", "principal", F.lit("missing_client_id").alias("reason"))
     )
     # One shuffle by loan: the merge below and all later per-loan windows
     # and loan-keyed joins reuse this partitioning.

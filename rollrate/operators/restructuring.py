@@ -10,8 +10,8 @@ runner-up, NULL counts) and one over new loans. "Every other loan of the
 client" is then exact, including the corner case where a loan is both old and
 new, because the summary keeps the runner-up of each extreme.
 
-Only :func:`replacement_links` and the two ``*_event_links`` functions emit
-pairs, because their output is the list of pairs itself.
+Only :func:`replacement_links` and :func:`event_links` emit pairs, because
+their output is the list of pairs itself.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from rollrate.functions.windows import (
     prev_value,
     whole_loan,
 )
-from rollrate.operators import arrears
 
 KEYS = ["client_id", "month"]
 
@@ -56,6 +55,7 @@ def with_history(panel: DataFrame) -> DataFrame:
         {
             "has_prev": prev_exists(),
             "prev_principal": prev_value("principal"),
+            "prev_client_id": prev_value("client_id"),
             "prev_arrears_days": prev_value("arrears_days"),
             "prev_matures_on": prev_value("matures_on"),
             "prev_nominal_rate": prev_value("nominal_rate"),
@@ -69,10 +69,9 @@ def with_history(panel: DataFrame) -> DataFrame:
             ).over(whole_loan()),
         }
     ).withColumn(
-        # The loan was itself an old loan of its client in the previous month.
-        "was_old",
-        F.coalesce(F.col("prev_principal") > 0, F.lit(False)),
-    )
+        # The client whose old loan this was in the previous month, if any.
+        "old_client_id", F.when(F.col("prev_principal") > 0, F.col("prev_client_id")),
+    ).withColumn("was_old", F.coalesce(F.col("old_client_id") == F.col("client_id"), F.lit(False)))
 
 
 def old_loan_rows(hist: DataFrame) -> DataFrame:
@@ -86,6 +85,12 @@ def old_loan_rows(hist: DataFrame) -> DataFrame:
     )
 
 
+def old_loans_present(hist: DataFrame) -> DataFrame:
+    """Old loans that still have a row when their successors appear, under the
+    client that held them the month before."""
+    return hist.where(F.col("old_client_id").isNotNull()).select(F.col("old_client_id").alias("client_id"), "month", "loan_id")
+
+
 def _argmax_order(v: str) -> Column:
     # non-null values first, then the largest value, then the smallest id
     return F.struct(F.col(v).isNull(), -F.col(v), F.col("loan_id"))
@@ -309,8 +314,7 @@ def replaced_loans(hist: DataFrame) -> DataFrame:
     """Old loans still on the books when a reported successor appears: status
     5, reason 10 if the successor is restructured, else 3."""
     succ = reported_successors(hist)
-    old_now = hist.where(F.col("was_old")).select("client_id", "month", "loan_id")
-    df = salted_join(old_now, succ, KEYS)
+    df = salted_join(old_loans_present(hist), succ, KEYS)
     pick = F.when(F.col("s1.loan_id") != F.col("loan_id"), F.col("s1")).otherwise(F.col("s2"))
     df = df.withColumn("s", pick).where(F.col("s").isNotNull())
     return df.select(
@@ -331,6 +335,27 @@ def replaced_loans(hist: DataFrame) -> DataFrame:
 def replacement_links(hist: DataFrame) -> DataFrame:
     """All links: each old loan with principal at t paired with each other new
     loan of the client at t + 1."""
+    return _paired(hist, _new_sides(hist)).select(
+        "client_id", "old_loan_id", "new_loan_id", "month", "new_restructured", "new_refinanced",
+        "old_arrears_days", "old_matures_on",
+    )
+
+
+def event_links(hist: DataFrame, months: DataFrame, new_filter: Column) -> DataFrame:
+    """Links of the client-months ``months`` whose new loan passes
+    ``new_filter``; no other loans are paired."""
+    new = _new_sides(hist).where(new_filter).join(months, KEYS)
+    return _paired(hist, new).select("client_id", "new_loan_id", "old_loan_id", "month", "reason")
+
+
+def _new_sides(hist: DataFrame) -> DataFrame:
+    return new_loans(hist).select(
+        "client_id", "month", F.col("loan_id").alias("new_loan_id"),
+        F.col("restructured").alias("new_restructured"), F.col("refinanced").alias("new_refinanced"),
+    )
+
+
+def _paired(hist: DataFrame, new: DataFrame) -> DataFrame:
     old = hist.where(F.col("principal") > 0).select(
         "client_id",
         F.add_months(F.col("month"), 1).alias("month"),
@@ -338,24 +363,39 @@ def replacement_links(hist: DataFrame) -> DataFrame:
         F.col("arrears_days").alias("old_arrears_days"),
         F.col("matures_on").alias("old_matures_on"),
     )
-    new = new_loans(hist).select(
-        "client_id", "month", F.col("loan_id").alias("new_loan_id"),
-        F.col("restructured").alias("new_restructured"), F.col("refinanced").alias("new_refinanced"),
-    )
-    return (
-        salted_join(old, new, KEYS, spread_by="old_loan_id")
-        .where(F.col("old_loan_id") != F.col("new_loan_id"))
-        .select(
-            "client_id", "old_loan_id", "new_loan_id", "month", "new_restructured", "new_refinanced",
-            "old_arrears_days", "old_matures_on",
-        )
-    )
+    return salted_join(old, new, KEYS, spread_by="old_loan_id").where(F.col("old_loan_id") != F.col("new_loan_id"))
 
 
-def event_links(links: DataFrame, months: DataFrame, new_filter: Column) -> DataFrame:
-    """Links of firing client-months whose new loan passes ``new_filter``."""
-    return salted_join(links.where(new_filter), months, KEYS, spread_by="old_loan_id").select(
-        "client_id", "new_loan_id", "old_loan_id", "month", "reason"
+def declared_replacements(panel: DataFrame, hist: DataFrame) -> DataFrame:
+    """Predecessors that the lender names itself, one row per loan and named
+    loan, with the named loan's last row before the first declaration and
+    whether the two are also linked by the rule of :func:`replacement_links`."""
+    named = F.col("previous_loan_id")
+    said = (
+        panel.where((F.trim(named) != "") & (named != "NULL") & (named != F.col("loan_id")))
+        .groupBy("loan_id", "previous_loan_id")
+        .agg(F.min(F.struct("month", (F.col("restructured") | F.col("refinanced")).alias("reported"))).alias("first"))
+        .select("loan_id", "previous_loan_id", "first.month", "first.reported")
+    )
+    rows = hist.select(
+        F.col("loan_id").alias("previous_loan_id"), F.col("month").alias("previous_month"), "principal", "arrears_days", "client_id"
+    )
+    before = (
+        said.select("loan_id", "previous_loan_id", "month").join(rows.drop("client_id"), "previous_loan_id")
+        .where(F.col("previous_month") < F.col("month"))
+        .groupBy("loan_id", "previous_loan_id")
+        .agg(F.max(F.struct("previous_month", "principal", "arrears_days")).alias("last"))
+    )
+    started = new_loans(hist).select("loan_id", "client_id", F.add_months("month", -1).alias("previous_month"))
+    detected = (
+        said.select("loan_id", "previous_loan_id").join(started, "loan_id")
+        .join(rows.where("principal > 0"), ["previous_loan_id", "client_id", "previous_month"], "left_semi")
+        .select("loan_id", "previous_loan_id", F.lit(True).alias("detected")).distinct()
+    )
+    keys = ["loan_id", "previous_loan_id"]
+    return said.join(before, keys, "left").join(detected, keys, "left").select(
+        *keys, "month", "last.previous_month", F.col("last.principal").alias("previous_principal"),
+        F.col("last.arrears_days").alias("previous_arrears_days"), "reported", F.coalesce("detected", F.lit(False)).alias("detected"),
     )
 
 
@@ -388,9 +428,8 @@ def event_roles(hist: DataFrame, linked: DataFrame, config: Config, restr: DataF
     u = unflagged.join(refi_months, KEYS).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("u_n"), F.min("loan_id").alias("u_one"), F.first("reason").alias("reason")
     )
-    old_rows = hist.where(F.col("was_old")).select("client_id", "month", "loan_id")
     refi_old = (
-        salted_join(old_rows, u, KEYS, salts=config.skew_salts)
+        salted_join(old_loans_present(hist), u, KEYS, salts=config.skew_salts)
         .where((F.col("u_n") >= 2) | (F.col("u_one") != F.col("loan_id")))
         .select("loan_id", "month", F.lit(2).alias("prio"), "reason", F.lit(True).alias("pot_refi"), F.lit(False).alias("pot_restr"))
     )
@@ -537,7 +576,3 @@ def accumulate_history(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {"reason": F.max("reason").over(w), "event_count": F.sum("event_count").over(w).cast("int")}
     ).drop("_island")
-
-
-def reported_status_text(df: DataFrame) -> Column:
-    return arrears.reported_status(F.col("restructured"), F.col("refinanced"))

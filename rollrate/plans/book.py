@@ -30,6 +30,8 @@ class Book:
 
     @classmethod
     def read(cls, spark: SparkSession, base: str, config: Config = DEFAULT, with_text: bool = False) -> "Book":
+        # Joins by loan and month reuse the panel's partitioning by loan.
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         return cls(spark, Inputs.read(spark, base, with_text=with_text), config)
 
     # -- cleaning -------------------------------------------------------

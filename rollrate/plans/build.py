@@ -6,8 +6,8 @@ adds next month's state, following successors, plus contamination, sector
 grouping, reporting-currency amounts and restructuring counts. Both stage
 results are read several times, so each is materialised: with a work folder
 they become committed, versioned tables (a restarted build picks up the last
-committed stage); without one they are checkpointed into the session's
-checkpoint folder.
+committed stage); without one they are Parquet tables in the session's checkpoint
+folder, so that a report reads only its columns.
 """
 
 from __future__ import annotations
@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 
 from rollrate.functions import domains as D
 from rollrate.functions.sizing import checked_broadcast
+from rollrate.functions.stage import stage
 from rollrate.operators import arrears, currency, repayment
 from rollrate.operators import migration as M
 from rollrate.operators import restructuring as H
 from rollrate.plans.book import Book
 from rollrate.session import checkpoint_dir, ensure_checkpoint_dir
 from rollrate.sinks import storage
+from rollrate.sources.tables import FX_QUOTES, SNAPSHOTS, WRITEOFFS, table_path
+
+# Raise this when a rule changes, so that stored stages are built again.
+RULES = 2
 
 STAGE_ONE = "stage_one"
 STAGE_TWO = "migration"
@@ -92,11 +97,11 @@ def stage_two(book: Book, one: DataFrame) -> DataFrame:
 
 
 def work_key(book: Book, base: str) -> str:
-    """Identifies a build: the dataset folder, the size and modification time
-    of every input file, and the configuration. Changed inputs give a new key,
-    so stage tables of other data are never reused."""
-    files = storage.file_fingerprint(book.spark, base)
-    return hashlib.sha1(f"{base}|{files}|{book.config!r}".encode()).hexdigest()[:16]
+    """Identifies a build: the dataset folder, the files of its three input
+    tables, the configuration and the rules. When one of them changes, stage
+    tables of an earlier build are not reused."""
+    files = storage.file_fingerprint(book.spark, [table_path(base, name) for name in (SNAPSHOTS, WRITEOFFS, FX_QUOTES)])
+    return hashlib.sha1(f"{base}|{files}|{book.config!r}|{RULES}".encode()).hexdigest()[:16]
 
 
 class MigrationBuild:
@@ -114,8 +119,7 @@ class MigrationBuild:
     def _materialise(self, name: str, make) -> DataFrame:
         spark = self.book.spark
         if self.workdir is None:
-            ensure_checkpoint_dir(spark)
-            return make().checkpoint(eager=True)
+            return stage(make(), name)
         found = storage.read_latest(spark, self.workdir, name)
         if found is not None:
             return found
@@ -162,6 +166,14 @@ def net_repayments(mig: DataFrame, t_last) -> DataFrame:
     return df.groupBy("month").agg(F.sum(repaid).alias("repaid_lcy"), F.count(F.lit(1)).alias("loans"))
 
 
+def published(mig: DataFrame) -> DataFrame:
+    """The migration table as users see it: keys first, no working columns,
+    and labels beside ranks."""
+    working = ["raw_bucket", "first_writeoff_month", "has_next", "amount", "rate"]
+    keys = ["loan_id", "month"]
+    return labelled(mig.select(*keys, *sorted(c for c in mig.columns if c not in [*keys, *working])))
+
+
 def labelled(df: DataFrame) -> DataFrame:
     """Rank columns with their labels, for spreadsheet users."""
     pairs = {

@@ -7,6 +7,8 @@ their building blocks through :class:`~rollrate.plans.book.Book`.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ __all__ = [
     "constant_fx_principal",
     "contract_versions",
     "currency_exposure",
+    "declared_replacements",
     "default_term_structure",
     "dimension_values",
     "duplicate_snapshot_keys",
@@ -53,6 +56,7 @@ __all__ = [
     "predecessor_history",
     "principal_increase_events",
     "refinancing_status",
+    "rejected_snapshot_rows",
     "remaining_maturity",
     "repayment_history",
     "repayment_indicators",
@@ -77,6 +81,7 @@ __all__ = [
     "uneven_disbursements",
     "writeoff_dates",
     "writeoff_reconciliation",
+    "writeoff_recoveries",
     "savings_use",
     "implied_moratorium",
     "top_sectors",
@@ -362,6 +367,17 @@ def new_disbursements(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def rejected_snapshot_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows that the clean panel leaves out, with the reason."""
+    return _book(spark, base).cleaned.rejected
+
+
+def writeoff_recoveries(spark: SparkSession, base: str) -> DataFrame:
+    """Principal written off per month and the part recovered since."""
+    b = _book(spark, base)
+    return arrears.recoveries(b.inputs.writeoffs, b.rates)
+
+
 def loan_history(spark: SparkSession, base: str, loan_id: str | None = None) -> DataFrame:
     """Timeline of one loan. Without an id, the loan with the most months
     (smallest id on a tie) is shown."""
@@ -385,7 +401,12 @@ def client_history(spark: SparkSession, base: str, client_id: str | None = None)
             b.panel.groupBy("client_id").agg(F.count(F.lit(1)).alias("n")),
             F.min_by("client_id", F.struct(-F.col("n"), F.col("client_id"))),
         )
-    return b.states.where(F.col("client_id") == F.lit(client_id)).select(
+    # Only loans that this client ever held are cleaned; a loan's other rows
+    # stay, because they decide its state.
+    rows = b.inputs.snapshots
+    held = rows.where(F.col("client_id") == F.lit(client_id)).select("loan_id").distinct()
+    client = Book(spark, replace(b.inputs, snapshots=rows.join(held, "loan_id", "left_semi")), b.config)
+    return client.states.where(F.col("client_id") == F.lit(client_id)).select(
         "client_id", "loan_id", "month", "principal", "arrears_days", "bucket", "disbursed_on"
     )
 
@@ -416,6 +437,12 @@ def predecessor_history(spark: SparkSession, base: str) -> DataFrame:
     return H.predecessor_history(_linked(_book(spark, base)))
 
 
+def declared_replacements(spark: SparkSession, base: str) -> DataFrame:
+    """Predecessors that the lender names itself, beside what the links show."""
+    b = _book(spark, base)
+    return H.declared_replacements(b.panel, _hist(b))
+
+
 def uneven_disbursements(spark: SparkSession, base: str) -> DataFrame:
     b = _book(spark, base)
     return H.uneven_disbursements(_hist(b), _linked(b))
@@ -428,16 +455,14 @@ def term_change_events(spark: SparkSession, base: str) -> DataFrame:
 
 def hidden_refinancing_events(spark: SparkSession, base: str) -> DataFrame:
     b = _book(spark, base)
-    links = H.replacement_links(_hist(b))
     months = H.refinancing_months(_linked(b))
-    return H.event_links(links, months, ~F.col("new_restructured") & ~F.col("new_refinanced"))
+    return H.event_links(_hist(b), months, ~F.col("new_restructured") & ~F.col("new_refinanced"))
 
 
 def hidden_restructuring_events(spark: SparkSession, base: str) -> DataFrame:
     b = _book(spark, base)
-    links = H.replacement_links(_hist(b))
     months = H.restructuring_months(_linked(b))
-    return H.event_links(links, months, ~F.col("new_restructured"))
+    return H.event_links(_hist(b), months, ~F.col("new_restructured"))
 
 
 def restructuring_events(spark: SparkSession, base: str) -> DataFrame:

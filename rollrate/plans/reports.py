@@ -58,9 +58,7 @@ def migration(spark: SparkSession, base: str, config: Config = DEFAULT) -> tuple
 def build_migration_table(spark: SparkSession, base: str) -> DataFrame:
     """Every panel row with arrears state, exposures, restructuring status,
     repayment indicators and next-month state; ranks come with labels."""
-    _, mig = migration(spark, base)
-    drop = ["raw_bucket", "first_writeoff_month", "has_next", "amount", "rate"]
-    return build.labelled(mig.drop(*[c for c in drop if c in mig.columns]))
+    return build.published(migration(spark, base)[1])
 
 
 def next_month_state(spark: SparkSession, base: str) -> DataFrame:
@@ -269,15 +267,17 @@ def risk_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _output_root(spark: SparkSession) -> str:
+    """Where outputs go when the caller names no folder."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/rollrate-output"
 
 
-def save_stage_tables(spark: SparkSession, base: str) -> DataFrame:
+def save_stage_tables(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Stores the cleaned panel, write-off dates, monthly FX rates and the
     migration table as month-partitioned Parquet (each write a new committed
-    version), reloads them, and reports rows per table and month."""
+    version) in ``folder``, reloads them, and reports rows per table and month
+    and the path to read each table from."""
     book, mig = migration(spark, base)
-    root = _output_root(spark)
+    root = folder or _output_root(spark)
     tables = {
         "panel": book.panel.drop("client_name"),
         "writeoff_dates": book.writeoff_dates.withColumn("month", F.trunc("written_off_on", "month")),
@@ -288,15 +288,15 @@ def save_stage_tables(spark: SparkSession, base: str) -> DataFrame:
     for name, df in tables.items():
         path = storage.commit_table(df, root, name, partition_by=["month"])
         back = spark.read.parquet(path).groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
-        part = back.select(F.lit(name).alias("table_name"), "month", "rows")
+        part = back.select(F.lit(name).alias("table_name"), "month", "rows", F.lit(path).alias("path"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def export_reports(spark: SparkSession, base: str) -> DataFrame:
+def export_reports(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Writes the vintage cube and the two risk report tables as CSV files
-    with headers, and reports the rows written per table."""
-    root = _output_root(spark)
+    with headers below ``folder``, and reports each table's rows and path."""
+    root = folder or _output_root(spark)
     tables = {
         "vintage_cube": vintage_cube(spark, base),
         "risk_probabilities": risk_report(spark, base).where(F.col("measure") != "one_month"),
@@ -307,7 +307,7 @@ def export_reports(spark: SparkSession, base: str) -> DataFrame:
         path = storage.new_version_path(root, f"export_{name}")
         df.write.mode("errorifexists").option("header", True).csv(path)
         back = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
-        part = back.select(F.lit(name).alias("table_name"), "rows")
+        part = back.select(F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -319,4 +319,4 @@ def resume_migration_build(spark: SparkSession, base: str, workdir: str | None =
     restarts from the last committed stage and ends with the same table."""
     book = Book.read(spark, base)
     wd = workdir or build.default_workdir(book, base)
-    return build.MigrationBuild(book, wd).run()
+    return build.published(build.MigrationBuild(book, wd).run())

@@ -13,7 +13,7 @@ merged AS (
            max(accrued_interest) AS accrued_interest, max(accrued_penalty) AS accrued_penalty,
            max(collateral) AS collateral, max(restructured) AS restructured, max(refinanced) AS refinanced,
            max(in_moratorium) AS in_moratorium, max(in_grace) AS in_grace, max(regulator_class) AS regulator_class,
-           max(restructuring_count) AS restructuring_count
+           max(restructuring_count) AS restructuring_count, max(previous_loan_id) AS previous_loan_id
     FROM candidates
     WHERE (source_file, source_row) = top
     GROUP BY loan_id, m, source_file, source_row
@@ -29,7 +29,7 @@ panel AS (
            coalesce(refinanced IN ('Yes', 'YES'), false) AS refinanced,
            coalesce(in_moratorium IN ('Yes', 'YES'), false) AS in_moratorium,
            coalesce(in_grace IN ('Yes', 'YES'), false) AS in_grace,
-           regulator_class, restructuring_count, source_file, source_row,
+           regulator_class, restructuring_count, previous_loan_id, source_file, source_row,
            year(m) * 12 + month(m) AS mi
     FROM merged
 ),

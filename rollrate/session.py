@@ -29,6 +29,15 @@ RECOMMENDED = {
 }
 
 
+def job_session(app: str = "rollrate") -> SparkSession:
+    """A session on the master that the environment names (``spark-submit``,
+    Spark's configuration files), with the recommended settings."""
+    builder = SparkSession.builder.appName(app)
+    for k, v in RECOMMENDED.items():
+        builder = builder.config(k, v)
+    return builder.getOrCreate()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rollrate") -> SparkSession:
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for k, v in RECOMMENDED.items():

@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -56,12 +57,14 @@ def new_version_path(root: str, name: str) -> str:
 
 
 def commit_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Writes ``df`` as a new version and returns its path once committed."""
+    """Writes ``df`` as a new version and returns its path once committed. Rows
+    of one partition value are brought together first, large ones in several
+    tasks, so that a value gets few files."""
     path = new_version_path(root, name)
-    w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -70,15 +73,12 @@ def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(v) if v else None
 
 
-def file_fingerprint(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of all files under ``path``."""
-    fs, p = _fs(spark, path)
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Changes with the names, sizes and modification times of the files under
+    ``paths``. No file is opened: Spark reads the listing alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{found[0]}:{found[1]}"
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from rollrate.plans import build, ingest_jobs
+from rollrate.plans import build, ingest_jobs, reports
 from rollrate.plans.book import Book
 from rollrate.sinks import storage
 from rollrate.sinks.panel_table import PanelTable
@@ -24,14 +24,17 @@ def test_monthly_load_is_idempotent_and_atomic(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sheet = ingest_jobs.ingest_portfolio_text(spark, sf0001).drop("source_row")
     panel = Book.read(spark, sf0001).panel.select(*sheet.columns).withColumn("origin", F.lit("panel"))
+    other = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = PanelTable(spark, root)
     table.write_initial(panel)
     table.load(sheet)
     once = _rows(table.read())
     table.load(sheet)
     assert _rows(table.read()) == once
-    expected = _rows(ingest_jobs.monthly_incremental_load(spark, sf0001))
-    assert once == expected
+    for _ in range(2):
+        assert _rows(ingest_jobs.monthly_incremental_load(spark, sf0001, other)) == once
+    rejected = storage.read_latest(spark, other, "rejected")
+    assert _rows(rejected) == _rows(ingest_jobs.rejected_text_rows(spark, sf0001).select(*rejected.columns))
     # a load that never committed (no success marker) is ignored by readers
     stray = storage.new_version_path(root, "panel")
     sheet.withColumn("origin", F.lit("text")).write.partitionBy("month").parquet(stray)
@@ -66,9 +69,8 @@ def test_resumed_build_equals_uninterrupted(spark, sf0001):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     book = Book.read(spark, sf0001)
     build.MigrationBuild(book, work).stage_one()  # the build stops after stage one
-    resumed = build.MigrationBuild(Book.read(spark, sf0001), work).run()
-    fresh = build.migration_table(Book.read(spark, sf0001))
-    cols = ["loan_id", "month", "bucket", "next_bucket", "status", "next_status", "reason", "next_reason",
-            "successor_id", "paid_share", "next_ifrs_bucket", "client_bucket"]
-    assert _rows(resumed.select(*cols)) == _rows(fresh.select(*cols))
+    resumed = reports.resume_migration_build(spark, sf0001, work)
+    fresh = reports.build_migration_table(spark, sf0001)
+    assert resumed.dtypes == fresh.dtypes
+    assert _rows(resumed) == _rows(fresh)
     assert len(storage.committed_versions(spark, work, build.STAGE_ONE)) == 1
