@@ -48,7 +48,21 @@ _PIECE = re.compile(r"\s*\S+|\s+")
 # A word of Latin letters, perhaps after a line end and before marks: each is a unit of the byte-level split.
 _WORD = re.compile(r"(\n?)( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?)#*$%&|]*)")
 # White space for Python but not for the tokenizer's split pattern.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WIDE_GAP = re.compile(r" \s")
+
+
+class _Remembered(dict):
+    """Looks a key up, and works its value out the first time."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[key] = value = self.make(key)
+        return value
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
@@ -104,7 +118,9 @@ def encoder(model: str) -> Callable[[str], bytes]:
     The byte-level split pattern never joins a word with what follows the white
     space after it, so a word with the white space before it has the same ids
     alone as in its text, and repeated words are looked up. Plain words go
-    straight to the merge model, which skips most of an encoding's cost. A text
+    straight to the merge model, which skips most of an encoding's cost. Where
+    no space has more white space after it, a text is simply cut at its spaces,
+    which gives the same cuts faster. A text
     with control characters that Python alone takes for white space, or with a
     special token, is encoded whole, as are all texts for other kinds of
     tokenizers."""
@@ -112,10 +128,9 @@ def encoder(model: str) -> Callable[[str], bytes]:
     split = tokenizer.pre_tokenizer
     by_word = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space and tokenizer.normalizer is None
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    whole = re.compile("|".join([_SEPARATORS.pattern, *map(re.escape, special)]))
+    unusual = [*_SEPARATORS, *special]
     merges, letters = tokenizer.model, byte_letters()
     space = " ".translate(letters)
-    known: dict[str, bytes] = {}
 
     def ids(text: str) -> bytes:
         return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -133,15 +148,16 @@ def encoder(model: str) -> Callable[[str], bytes]:
         found = array("i", [token.id for token in merges.tokenize(spelled)]).tobytes()
         return unit(line) + found + unit(marks) if line or marks else found
 
+    pieces = _Remembered(piece_ids)
+    after_space = _Remembered(lambda word: b"".join(map(piece_ids, _PIECE.findall(f" {word}"))))
+
     def encode(text: str) -> bytes:
-        if not by_word or whole.search(text):
+        if not by_word or any(map(text.__contains__, unusual)):
             return ids(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-        pieces = _PIECE.findall(text)
-        for piece in set(pieces).difference(known):
-            known[piece] = piece_ids(piece)
-        return b"".join(map(known.__getitem__, pieces))
+        if _WIDE_GAP.search(text):
+            return b"".join(map(pieces.__getitem__, _PIECE.findall(text)))
+        first, *words = text.split(" ")
+        return b"".join([*map(piece_ids, _PIECE.findall(first)), *map(after_space.__getitem__, words)])
 
     return encode
 
