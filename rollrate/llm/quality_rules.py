@@ -5,6 +5,8 @@ text's histograms are compared with its language's: one of character classes
 and one of the language's most common function words. The measure is the
 Jensen-Shannon distance, from 0 (equal) to 1 (nothing in common). A language's
 reference is the mean histogram of all its documents that pass the base rules.
+The words may be as far from it as chance takes a text of that length, but never
+as far as a text without any common word.
 Texts under ``SHORTEST`` words have too few counts to judge and pass.
 
 Words are runs of characters other than ASCII white space. Null texts count as
@@ -36,7 +38,11 @@ MOST_REPEATED = 20  # percent of the words
 RUN = 5
 SHORTEST = 50
 FARTHEST_CHARACTERS = 0.3
-FARTHEST_WORDS = 0.4
+# The limit of the word distance: its square is this share of the squared distance
+# of a text without common words, plus what chance adds, which falls with length.
+WORDS_MARGIN = 0.3
+WORDS_CHANCE = 4.0  # over the number of words
+MOST_OF_WORDLESS = 0.98  # of the distance without common words
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -101,14 +107,15 @@ def references(rows: DataFrame) -> DataFrame:
         F.array(*[F.avg(F.get("characters", F.lit(k))) for k in range(5)]).alias("usual_characters"),
         F.array(*[F.avg(F.get("vocabulary", F.lit(k))) for k in range(LONGEST_LIST + 1)]).alias("usual_vocabulary"),
     )
-    return stage(means, "references")
+    wordless = F.array(*[F.lit(0.0)] * LONGEST_LIST, F.lit(1.0))
+    return stage(means.withColumn("wordless_distance", distance(wordless, "usual_vocabulary")), "references")
 
 
 def judged(rows: DataFrame, usual: DataFrame) -> DataFrame:
     """Adds the two distances and ``kept``. Without a reference a text passes."""
     found = rows.join(F.broadcast(usual), "language", "left")
     found = found.withColumn("characters_distance", distance("characters", "usual_characters")).withColumn("words_distance", distance("vocabulary", "usual_vocabulary"))
-    far = (F.col("characters_distance") > FARTHEST_CHARACTERS) | (F.col("words_distance") > FARTHEST_WORDS)
+    far = (F.col("characters_distance") > FARTHEST_CHARACTERS) | (F.col("words_distance") > _farthest_words())
     return found.withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < SHORTEST) | ~F.coalesce(far, F.lit(False))))
 
 
@@ -119,13 +126,18 @@ def passing(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFram
     return unpacked(judged(rows, references(rows)).where("kept"))
 
 
-def distance(p: str, q: str) -> Column:
+def distance(p: str | Column, q: str | Column) -> Column:
     """Jensen-Shannon distance (base 2) of two histograms of shares."""
     part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
     terms = F.zip_with(p, F.slice(q, F.lit(1), F.size(p)), lambda x, y: part(x, (x + y) / 2) + part(y, (x + y) / 2))
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), add), F.lit(0.0)) / 2)
 
 
+def _farthest_words() -> Column:
+    wordless = F.col("wordless_distance")
+    return F.least(MOST_OF_WORDLESS * wordless, F.sqrt(WORDS_MARGIN * wordless * wordless + WORDS_CHANCE / F.col("n_words")))
+
+
 def _times(k: int) -> Column:
     """How often the language's common word ``k`` occurs."""
     others = F.size(F.array_remove("words", F.get("common", F.lit(k))))

@@ -16,7 +16,7 @@ from rollrate.llm.main_text import with_main_text
 from rollrate.llm.mixing import mixed
 from rollrate.llm.packing import Packing, batches, bucket_lengths
 from rollrate.llm.quality_model import scored, train
-from rollrate.llm.quality_rules import MEASURES, judged, measured, passing, references
+from rollrate.llm.quality_rules import COMMON_WORDS, MEASURES, judged, measured, passing, references
 from rollrate.llm.token_files import read_token_files, write_token_files
 from rollrate.llm.url_rules import Rule, url_verdicts
 
@@ -108,6 +108,14 @@ def test_rule_measures_match_counting(docs):
     assert passing(docs.limit(0)).columns == docs.columns
 
 
+def test_text_without_common_words_is_rejected(spark):
+    random = np.random.default_rng(5)
+    plain = lambda n, share: " ".join(random.choice(COMMON_WORDS["en"]) if random.random() < share else f"word{chr(97 + k % 26)}{k}" for k in range(n))
+    rows = [(k, "en", None, plain(60 + 20 * k, 0.2)) for k in range(40)] + [(100 + n, "en", None, plain(n, 0)) for n in (50, 80, 700)]
+    kept = {r.doc_id for r in passing(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == set(range(40))
+
+
 def test_url_rules_follow_links_and_allow_wins(spark):
     link = '<link rel="canonical" href="{}">'.format
     rows = [
