@@ -81,7 +81,10 @@ TEMPLATES = {
         "a general version of the text under license",
     ],
 }
-MENTIONS = ["licen", "copyright", "permission", "redistribut", "public domain", "spdx"]
+# Paragraphs with none of these are not scored. Every template holds one.
+MENTIONS = ["licen", "copyright", "©", "permission", "redistribut", "public domain", "spdx", "rights reserved", "warrant", "creative commons"]
+# These count as whole words only, with or without a version.
+NAMES = ["gpl", "agpl", "lgpl", "cc0", "cc by", "cc-by", *[f"under {the}{name}" for the in ("", "the ") for name in ("apache", "bsd", "mit", "mpl", "mozilla")]]
 SUREST = 0.5
 CONFIRMING = 0.6  # of a template's word pairs
 
@@ -132,7 +135,8 @@ def licence_notices(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _mentions(text: str) -> Column:
-    return reduce(or_, [F.lower(text).contains(word) for word in MENTIONS])
+    holds = lambda words: reduce(or_, [F.lower(text).contains(word) for word in words])
+    return holds(MENTIONS) | (holds(NAMES) & F.lower(text).rlike(rf"\b(?:{'|'.join(NAMES)})(?:v?\d+)?\b"))
 
 
 def _weight(weights: dict[str, float]) -> Column:

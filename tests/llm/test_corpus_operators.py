@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from rollrate.llm import embedding_duplicates
 from rollrate.llm.embedding_duplicates import near_duplicate_vectors
-from rollrate.llm.licences import licence_notices
+from rollrate.llm.licences import TEMPLATES, licence_notices
 from rollrate.llm.main_text import with_main_text
 from rollrate.llm.mixing import mixed
 from rollrate.llm.packing import Packing, batches, bucket_lengths
@@ -166,6 +166,12 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_every_licence_template_is_found(spark):
+    lines = {text: family for family, texts in TEMPLATES.items() for text in texts} | {"All rights reserved.": "unknown"}
+    found = licence_notices(spark.createDataFrame([(1, "\n\n".join(lines))], "doc_id long, text string")).collect()
+    assert {r.notice: r.family for r in found} == lines
+
+
 def test_licence_families(spark):
     lines = {
         "Licensed under the Apache License, Version 2.0.": "apache",
