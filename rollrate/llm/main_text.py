@@ -31,7 +31,7 @@ from rollrate.llm.page_layouts import layout
 
 LAYOUTS = 700
 
-HIDDEN = frozenset("script style template noscript iframe svg object head select textarea button".split())
+HIDDEN = frozenset("script style template noscript noframes iframe svg object title select textarea button".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
@@ -59,7 +59,9 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._hidden:
+        # A head may lack its end tag. All that can stand in one is hidden or
+        # void, so the head itself need not be an element.
+        if self._hidden or tag == "head":
             return
         if tag in HIDDEN:
             self._hidden = tag

@@ -166,6 +166,14 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert found == {1: (text, len(text)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_main_text_of_a_page_without_an_end_of_its_head(spark):
+    start = "<html><head><meta charset=utf-8><title>t</title><noscript><img src=x></noscript><style>p {}</style>"
+    article = "<article><h1>Title</h1><p>First part of it.<p>Second part.</article></html>"
+    pages = [start + "</head><body>" + article, start + "<body>" + article, start + article, article]
+    found = with_main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
+    assert [r.text for r in found] == ["Title First part of it. Second part."] * len(pages)
+
+
 def test_every_licence_template_is_found(spark):
     lines = {text: family for family, texts in TEMPLATES.items() for text in texts} | {"All rights reserved.": "unknown"}
     found = licence_notices(spark.createDataFrame([(1, "\n\n".join(lines))], "doc_id long, text string")).collect()
