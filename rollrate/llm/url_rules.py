@@ -81,19 +81,31 @@ def _rule_of(address: str, rules: Sequence[Rule]) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """The URL without scheme and fragment, its host in lower case."""
+    """The URL without scheme, fragment and dot segments, its host in lower case."""
     host, path = host_and_path(url)
-    return F.concat(host, path, F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1))
+    return F.concat(host, F.when(path.rlike(r"/\.\.?(/|$)"), _without_dots(path)).otherwise(path), F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1))
+
+
+def _without_dots(path: Column) -> Column:
+    """``/a/./b/../c`` as ``/a/c``. A path that ends in dots names a folder."""
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    up = lambda so_far: F.slice(so_far, F.lit(1), F.greatest(F.size(so_far) - 1, F.lit(1)))
+    followed = lambda so_far, step: F.when(step == ".", so_far).when(step == "..", up(so_far)).otherwise(F.array_append(so_far, step))
+    return F.array_join(F.aggregate(F.slice(steps, F.lit(2), F.size(steps)), F.array(F.lit("")), followed), "/")
 
 
 def _links(pages: DataFrame) -> DataFrame:
     canonical = F.regexp_extract(F.regexp_extract("html", CANONICAL, 0), HREF, 1)
     refresh = F.regexp_extract(F.regexp_extract("html", REFRESH, 0), REFRESH_URL, 1)
     named = pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
-    host, _ = host_and_path(F.col("url"))
+    host, path = host_and_path(F.col("url"))
+    folder = F.concat(F.regexp_extract(path, "(?s)^(.*)/", 1), F.lit("/"))
     full = (
-        F.when(F.col("target").contains("://"), F.col("target"))
+        F.when(F.col("target").rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("target"))
+        .when(F.col("target").rlike(r"^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)  # the page itself, or no page
         .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
         .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), host, "target"))
+        .when(F.col("target").startswith("?"), F.concat(F.lit("http://"), host, path, "target"))
+        .otherwise(F.concat(F.lit("http://"), host, folder, "target"))
     )
     return named.select(_address(F.col("url")).alias("page"), _address(full).alias("target")).where("page != '' and target != ''")

@@ -137,6 +137,17 @@ def test_url_rules_follow_links_and_allow_wins(spark):
     assert blocked[1] == blocked[2] == "block"
 
 
+def test_relative_links_are_followed(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    targets = ["next.html", "./x/../next.html", "../b/next.html", "../../../b/next.html", "/b/c/../next.html", "http://bad.net/b/./next.html"]
+    rows = [(k, f"http://bad.net/b/{k}?q", link(target)) for k, target in enumerate(targets)]
+    rows += [(10, "http://bad.net/b/next.html", link("http://a.org/end")), (11, "http://a.org/list", link("?id=2")), (12, "http://a.org/list?id=2", link("end"))]
+    rows += [(13, "http://a.org/other", link("mailto:end")), (14, "http://a.org", link("end"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_verdicts(pages, [Rule("block", "bad.net", "/b/next.html")]).collect()}
+    assert found == {r[0]: "allow" if r[0] == 13 else "block" for r in rows}
+
+
 def test_vector_links_match_comparing_every_pair(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "BLOCK", 7)
     random = np.random.default_rng(3)
