@@ -8,12 +8,15 @@ pairs of one of its templates occur in the paragraph.
 
 Training takes a fraction of a second on the driver and its data are the
 templates below. Scanning uses built-in functions in one pass, without a
-shuffle, and reads whole texts. Paragraphs are lines; null and empty texts have
-none.
+shuffle, and reads whole texts. Paragraphs are lines, but a notice wrapped over
+several lines is one paragraph: a line goes on in the next one when the words on
+both sides of the break follow each other in a template and no sentence ends
+there. Null and empty texts have none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache, reduce
 from operator import or_
 
@@ -117,11 +120,11 @@ def trained(rounds: int = 400, decay: float = 0.001) -> tuple[list[str], dict[st
 
 def licence_notices(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per paragraph of ``docs`` that mentions licensing: the columns of
-    ``docs``, ``paragraph`` (line number from 0), ``notice``
+    ``docs``, ``paragraph`` (number of its first line, from 0), ``notice``
     (its text), ``family``, ``probability`` and ``confirmed``."""
     families, weights, bias = trained()
     rows = packed(docs, text=F.col(quoted(text)).cast("string"))
-    lines = rows.where(_mentions("text")).select("row", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
+    lines = rows.where(_mentions("text")).select("row", F.inline(_paragraphs(F.split("text", "\n"))))
     words = F.array_remove(F.split(F.lower(F.regexp_replace("notice", r"[^\p{L}]+", " ")), " "), "")
     split = lines.where(_mentions("notice")).withColumn("words", words)
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
@@ -134,9 +137,34 @@ def licence_notices(docs: DataFrame, text: str = "text") -> DataFrame:
     return unpacked(scored.withColumn("confirmed", _confirmed()), "paragraph", "notice", "family", "probability", "confirmed")
 
 
+def _paragraphs(lines: Column) -> Column:
+    """Structs of ``paragraph`` and ``notice``, with wrapped notices joined."""
+    pairs = sorted({t for family, texts in TEMPLATES.items() if family != "unknown" for text in texts for t in terms(text) if " " in t})
+    last = lambda line: F.regexp_extract(line, r"(\p{L}++)[^\p{L}.!?]*$", 1)
+    first = lambda line: F.regexp_extract(line, r"^[^\p{L}]*(\p{L}+)", 1)
+    goes_on = lambda line, after: F.coalesce(F.lower(F.concat_ws(" ", last(line), first(after))).isin(pairs), F.lit(False))
+
+    def joined(lines: Column) -> Column:
+        wrapped = F.zip_with(lines, F.slice(lines, F.lit(2), F.size(lines)), goes_on)
+        ends = F.filter(F.transform(wrapped, lambda on, k: F.when(~on, k + 1)), lambda end: end.isNotNull())
+        return _let(ends, lambda ends: F.transform(ends, lambda end, k: _paragraph(lines, F.when(k > 0, F.get(ends, k - 1)).otherwise(0), end)))
+
+    return _let(lines, joined)
+
+
+def _paragraph(lines: Column, start: Column, end: Column) -> Column:
+    return F.struct(start.alias("paragraph"), F.array_join(F.slice(lines, start + 1, end - start), "\n").alias("notice"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also inside lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _mentions(text: str) -> Column:
-    holds = lambda words: reduce(or_, [F.lower(text).contains(word) for word in words])
-    return holds(MENTIONS) | (holds(NAMES) & F.lower(text).rlike(rf"\b(?:{'|'.join(NAMES)})(?:v?\d+)?\b"))
+    lower = F.lower(F.replace(text, F.lit("\n"), F.lit(" ")))
+    holds = lambda words: reduce(or_, [lower.contains(word) for word in words])
+    return holds(MENTIONS) | (holds(NAMES) & lower.rlike(rf"\b(?:{'|'.join(NAMES)})(?:v?\d+)?\b"))
 
 
 def _weight(weights: dict[str, float]) -> Column:

@@ -191,6 +191,15 @@ def test_every_licence_template_is_found(spark):
     assert {r.notice: r.family for r in found} == lines
 
 
+def test_wrapped_licence_notices_are_whole(spark):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software"
+    text = "\n".join(["Some words about", gpl, "", "The end of this.", "Released under the MIT License.", mit, "", "last"])
+    found = licence_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    want = [(1, gpl, "gpl", True), (5, "Released under the MIT License.", "mit", True), (6, mit, "mit", True)]
+    assert [(r.paragraph, r.notice, r.family, r.confirmed) for r in found] == want
+
+
 def test_licence_families(spark):
     lines = {
         "Licensed under the Apache License, Version 2.0.": "apache",
