@@ -161,8 +161,10 @@ def _finer(labelled: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 def _across(labelled: DataFrame, sketches: DataFrame, finer: DataFrame, percent: int) -> DataFrame:
     """All possible pairs of classes that share a band but no component. A pair
     comes from the first band that it shares."""
+    # An id with several texts meets the sketches of all; a band belongs to those that have it.
+    own = labelled.join(sketches, "id").where(F.array_contains("bands", F.col("band")))
     earlier = F.expr("slice(bands, 1, array_position(bands, band) - 1)").alias("earlier")
-    full = stage(labelled.join(sketches, "id").join(finer, "id").select("id", "band", "component", "n_shingles", "sketch", "fine", earlier), "sides")
+    full = stage(own.join(finer, "id").select("id", "band", "component", "n_shingles", "sketch", "fine", earlier), "sides")
     a = full.select(F.col("band").alias("band_a"), F.col("id").alias("a"), F.col("component").alias("c_a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("s_a"), F.col("fine").alias("f_a"), F.col("earlier").alias("e_a"))
     b = full.select(F.col("band").alias("band_b"), F.col("id").alias("b"), F.col("component").alias("c_b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("s_b"), F.col("fine").alias("f_b"), F.col("earlier").alias("e_b"))
     possible = _possible(percent) & (_differing("f_a", "f_b") <= _most(percent, sh.FINE))

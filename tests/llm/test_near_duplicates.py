@@ -41,6 +41,15 @@ def test_groups_match_comparing_every_pair(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_an_id_with_two_texts_has_the_links_of_both(spark):
+    text = lambda name, changed=0: " ".join(f"{name}{k}" if k >= changed else f"other{name}{k}" for k in range(200))
+    # Ids 2 and 4 to 8 are near the first text of id 3, but not near enough for a link.
+    rows = [(3, text("a")), (3, text("b")), (9, text("b", 4)), (2, text("a", 30))]
+    rows += [(k, f"{text('a', 30 + k)} end{k}") for k in range(4, 9)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()}
+    assert found[3] == found[9] == 3 and found[2] == 2
+
+
 def test_one_document_of_a_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(5, text, 1), (7, text, 2), (7, text, 2), (None, text, 3), (9, "other words", 4), (9, "other words", 4)]
