@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from rollrate.functions.stage import new_path, stage
 from rollrate.llm.embedding_duplicates import near_duplicate_vectors
+from rollrate.llm.language_model import fitted, word_counts
+from rollrate.llm.language_model import scored as with_likelihood
 from rollrate.llm.licences import licence_notices
 from rollrate.llm.main_text import with_main_text
 from rollrate.llm.mixing import mixed
@@ -105,3 +107,16 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     found = licence_notices(table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", "paragraph", "family", "probability", "confirmed", "notice")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under a language model that learns from
+    four fifths of them, and how much the training texts and it have in common."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    training = docs.where(~held_out)
+    counts = stage(word_counts(training), "words")
+    model = fitted(training, counts)
+    return with_likelihood(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
