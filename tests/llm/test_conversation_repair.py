@@ -77,7 +77,7 @@ def turns(spark):
         (3, None, "assistant", "First."), (3, 7, None, None), (3, 8, "tool", "x!"),
         (None, 1, "user", "No id."), (None, 2, "assistant", "ß."),
         (4, 1, "user", ""),
-    ]
+    ]
     return spark.createDataFrame([(*r, "clash") for r in rows], f"{TURNS}, audit string")
 
 
