@@ -89,19 +89,22 @@ def clean_portfolio(raw: DataFrame, config: Config) -> CleanResult:
     # One shuffle by loan: the merge below and all later per-loan windows
     # and loan-keyed joins reuse this partitioning.
     usable = keyed.where(F.col("client_id").isNotNull()).drop("client_name").repartition("loan_id")
+    panel = latest_position(usable, ["loan_id", "month"], ["source_file", "source_row"]).withColumns(
+        {c: yes_flag(F.col(c)) for c in FLAG_COLUMNS if c in raw.columns}
+    )
+    return CleanResult(panel=with_defaults(panel, config), rejected=rejected)
+
+
+def with_defaults(rows: DataFrame, config: Config) -> DataFrame:
+    """The panel's rules for client types and missing rate types and amounts."""
     fixed = config.fixed_rate_types[0] if config.fixed_rate_types else None
-    panel = (
-        latest_position(usable, ["loan_id", "month"], ["source_file", "source_row"])
-        .withColumns({c: yes_flag(F.col(c)) for c in FLAG_COLUMNS if c in raw.columns})
-        .withColumns(
-            {
-                "client_type": client_type_word(F.col("client_type")),
-                "rate_type": F.coalesce(F.col("rate_type"), F.lit(fixed)),
-                **{c: F.coalesce(F.col(c), F.lit(0.0)) for c in ZERO_FILLED},
-            }
-        )
+    return rows.withColumns(
+        {
+            "client_type": client_type_word(F.col("client_type")),
+            "rate_type": F.coalesce(F.col("rate_type"), F.lit(fixed)),
+            **{c: F.coalesce(F.col(c), F.lit(0.0)) for c in ZERO_FILLED},
+        }
     )
-    return CleanResult(panel=panel, rejected=rejected)
 
 
 def published_panel(panel: DataFrame) -> DataFrame:

@@ -48,15 +48,14 @@ def dimension_values(panel: DataFrame) -> DataFrame:
     return months.unionByName(ccy)
 
 
-def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float], partitions: int) -> DataFrame:
-    """Exact quantiles per ``key``, with the value at rank ``1 + p(n - 1)`` of
-    the sorted values interpolated linearly between neighbours.
+def ranked_values(long: DataFrame, key: str, value: str, partitions: int) -> DataFrame:
+    """The distinct values of each ``key`` with their first and last rank
+    (``_lo``, ``_hi``) among its ``_n`` rows.
 
     Distributed without gathering a column in one task: equal values are
     counted first (map-side), the distinct values are range-partitioned, each
     partition ranks its own values, and the small table of per-partition
-    totals gives every partition its rank offset. Output: ``key``, ``p``,
-    ``value``.
+    totals gives every partition its rank offset.
     """
     counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
     ranged = counts.repartitionByRange(partitions, key, value).withColumn("_pid", F.spark_partition_id())
@@ -68,12 +67,19 @@ def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float
     offsets = totals.withColumns(
         {"_off": F.coalesce(F.sum("_pt").over(before), F.lit(0)), "_n": F.sum("_pt").over(Window.partitionBy(key))}
     )
-    ranked = local.join(F.broadcast(offsets), ["_pid", key]).select(
+    return local.join(offsets, ["_pid", key]).select(
         key, value, "_n", (F.col("_off") + F.col("_cum")).alias("_hi"), (F.col("_off") + F.col("_cum") - F.col("_c") + 1).alias("_lo")
     )
+
+
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: Sequence[float], partitions: int) -> DataFrame:
+    """Exact quantiles per ``key``, with the value at rank ``1 + p(n - 1)`` of
+    the sorted values interpolated linearly between neighbours. Output:
+    ``key``, ``p``, ``value``."""
+    ranked = ranked_values(long, key, value, partitions)
     pos = F.lit(1.0) + F.col("p") * (F.col("_n") - 1)
     targets = (
-        offsets.select(key, "_n").distinct()
+        long.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         .select(key, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
         .withColumns({"_r1": F.floor(pos).cast("long"), "_r2": F.ceil(pos).cast("long"), "_frac": pos - F.floor(pos)})
     )

@@ -441,7 +441,7 @@ def event_roles(hist: DataFrame, linked: DataFrame, config: Config, restr: DataF
     restr_old = (
         restr.where(F.col("old_loan_id").isNotNull())
         .groupBy(F.col("old_loan_id").alias("loan_id"), "month")
-        .agg(F.max("reason").alias("reason"))
+        .agg(F.min_by("reason", F.col("loan_id")).alias("reason"))
         .select("loan_id", "month", F.lit(4).alias("prio"), "reason", F.lit(False).alias("pot_refi"), F.lit(True).alias("pot_restr"))
     )
     roles = refi_new.unionByName(refi_old).unionByName(restr_new).unionByName(restr_old)
@@ -453,14 +453,10 @@ def event_roles(hist: DataFrame, linked: DataFrame, config: Config, restr: DataF
     )
 
 
-def refinancing_status(
-    hist: DataFrame, linked: DataFrame, states: DataFrame, config: Config, running: bool = True,
-    restr: DataFrame | None = None,
-) -> DataFrame:
-    """Status, reason and event count per loan-month after all detection rules:
-    hidden events, principal increases, first reports, the reported flags,
-    replaced loans, then worst-so-far status with reason fill, sticky
-    write-off and running totals that restart after a missing month.
+def detected_status(hist: DataFrame, linked: DataFrame, config: Config, restr: DataFrame | None = None) -> DataFrame:
+    """Status, reason and event count that the month's own reports and all
+    detection rules give each loan-month: hidden events, principal increases,
+    first reports, the reported flags and replaced loans.
 
     Returns narrow rows keyed by loan and month.
     """
@@ -515,7 +511,7 @@ def refinancing_status(
     )
     df = df.join(rep, ["loan_id", "month"], "left")
     replaced = F.col("_rep_reason").isNotNull()
-    df = df.withColumns(
+    return df.withColumns(
         {
             "replaced_by_refinanced": F.when(replaced, ~F.col("successor_restructured")),
             "replaced_by_restructured": F.when(replaced, F.col("successor_restructured")),
@@ -527,7 +523,16 @@ def refinancing_status(
             ).otherwise(F.col("event_count")),
         }
     ).drop("_rep_reason", "successor_restructured", "successor_id")
-    df = sticky_status(df)
+
+
+def refinancing_status(
+    hist: DataFrame, linked: DataFrame, states: DataFrame, config: Config, running: bool = True,
+    restr: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`detected_status` with the loan's history applied: worst-so-far
+    status with reason fill, sticky write-off and running totals that restart
+    after a missing month."""
+    df = sticky_status(detected_status(hist, linked, config, restr))
     b = states.select("loan_id", "month", "bucket", "first_writeoff_month")
     df = df.join(b, ["loan_id", "month"], "left")
     df = df.withColumn(

@@ -41,13 +41,19 @@ class Book:
 
     @property
     def panel(self) -> DataFrame:
-        return self.cleaned.panel
+        return self._stored_panel if self.inputs.cleaned else self.cleaned.panel
+
+    @cached_property
+    def _stored_panel(self) -> DataFrame:
+        return self.inputs.snapshots.repartition("loan_id")
 
     def _keyed_months(self) -> DataFrame:
         # Cleaning keeps every (loan, month) key of a row with a client, so
         # the panel's first and last months come from a scan with a partial
         # aggregate, without the de-duplication shuffle.
         snaps = self.inputs.snapshots
+        if self.inputs.cleaned:
+            return snaps.select("month")
         return snaps.where(F.col("client_id").isNotNull()).select(F.trunc("report_date", "month").alias("month"))
 
     @cached_property

@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollrate.plans import ingest_jobs, jobs, reports
+from rollrate.plans import close, ingest_jobs, jobs, reports, risk_jobs
 
 Report = Callable[[SparkSession, str], DataFrame]
 
 REPORTS: dict[str, Report] = {
     name: getattr(module, name)
-    for module in (jobs, reports, ingest_jobs)
+    for module in (jobs, reports, risk_jobs, ingest_jobs, close)
     for name in module.__all__
 }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollrate.config import DEFAULT, Config
 from rollrate.functions import domains as D
+from rollrate.functions.stage import stage
 from rollrate.operators import markov, vintage
 from rollrate.plans import build
 from rollrate.plans.book import Book
@@ -179,10 +180,11 @@ def vintage_cube(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vintage_report(spark: SparkSession, base: str) -> DataFrame:
-    """Vintage curve: non-performing, PAR30 and refinanced principal and their
-    shares of outstanding principal by cohort and age."""
+    """Vintage curves by cohort and age, of the whole book and for every value
+    of the cube's seven dimensions: non-performing, PAR30 and refinanced
+    principal and their shares of outstanding principal."""
     _, mig = migration(spark, base)
-    return vintage.vintage_curve(vintage.vintage_cube(mig))
+    return vintage.vintage_curves(vintage.vintage_cube(mig))
 
 
 # -- risk segments and probabilities ------------------------------------------------
@@ -199,44 +201,49 @@ def segments(config: Config) -> list[str]:
     ]
 
 
-def _segment_matrices(spark: SparkSession, base: str) -> tuple[Book, DataFrame]:
-    book, mig = migration(spark, base)
+def segment_matrices(mig: DataFrame, config: Config) -> DataFrame:
     pairs = mig.select(
-        markov.risk_segment(F.col("status"), F.col("client_type"), book.config).alias(SEGMENT),
+        markov.risk_segment(F.col("status"), F.col("client_type"), config).alias(SEGMENT),
         F.col("ifrs_bucket").alias("from_state"),
         F.col("next_ifrs_bucket").alias("to_state"),
     )
-    return book, markov.transition_matrix(pairs, D.IFRS_ALL_STATES, by=[SEGMENT])
+    return markov.transition_matrix(pairs, D.IFRS_ALL_STATES, by=[SEGMENT])
 
 
 def segment_transition_matrices(spark: SparkSession, base: str) -> DataFrame:
     """One-month IFRS transition matrices (9 states) per risk segment."""
-    _, m = _segment_matrices(spark, base)
-    return m.select(SEGMENT, "from_state", "to_state", "n", "p")
+    book, mig = migration(spark, base)
+    return segment_matrices(mig, book.config).select(SEGMENT, "from_state", "to_state", "n", "p")
 
 
-def _segment_probabilities(spark: SparkSession, base: str) -> tuple[Book, DataFrame, DataFrame]:
-    book, m = _segment_matrices(spark, base)
-    chain = markov.stochastic_matrices(m, size=9, absorbing=ABSORBING, by=[SEGMENT])
-    h = [book.config.horizon]
+def segment_probabilities(matrices: DataFrame, config: Config) -> DataFrame:
+    """Twelve-month ``pd`` and ``refinancing`` per segment and start state."""
+    chain = markov.stochastic_matrices(matrices, size=9, absorbing=ABSORBING, by=[SEGMENT])
+    h = [config.horizon]
     starts = range(2, 7)
     pd = markov.state_probabilities(chain, h, starts, [7, 8], size=9, by=[SEGMENT], value_name="pd")
     refi = markov.state_probabilities(chain, h, starts, [9], size=9, by=[SEGMENT], value_name="refinancing")
-    probs = pd.join(refi.drop("horizon"), [SEGMENT, "start_state"]).drop("horizon")
-    return book, m, probs
+    return pd.join(refi.drop("horizon"), [SEGMENT, "start_state"]).drop("horizon")
 
 
 def refinancing_probability(spark: SparkSession, base: str) -> DataFrame:
     """Twelve-month probability of moving into the refinanced or restructured
     state, per start state and segment."""
-    _, _, probs = _segment_probabilities(spark, base)
+    book, mig = migration(spark, base)
+    probs = segment_probabilities(segment_matrices(mig, book.config), book.config)
     return probs.select(SEGMENT, "start_state", F.col("refinancing").alias("probability"))
 
 
 def default_probability_report(spark: SparkSession, base: str) -> DataFrame:
     """Per segment: twelve-month default and refinancing probabilities by
     start state, and the one-month transition cells, in long form."""
-    _, m, probs = _segment_probabilities(spark, base)
+    book, mig = migration(spark, base)
+    return segment_report(mig, book.config)
+
+
+def segment_report(mig: DataFrame, config: Config) -> DataFrame:
+    m = segment_matrices(mig, config)
+    probs = segment_probabilities(m, config)
     p_rows = probs.select(
         SEGMENT, F.lit("pd_12m").alias("measure"), F.col("start_state").alias("from_state"),
         F.lit(None).cast("int").alias("to_state"), F.col("pd").alias("value"),
@@ -253,13 +260,17 @@ def default_probability_report(spark: SparkSession, base: str) -> DataFrame:
 def risk_report(spark: SparkSession, base: str) -> DataFrame:
     """Default and refinancing probabilities and one-month cells, one column
     per segment; rows are keyed by state, shown with labels."""
-    book = migration(spark, base)[0]
-    long = default_probability_report(spark, base)
-    wide = long.groupBy("measure", "from_state", "to_state").pivot(SEGMENT, segments(book.config)).agg(F.first("value"))
+    book, mig = migration(spark, base)
+    return risk_table(mig, book.config)
+
+
+def risk_table(mig: DataFrame, config: Config) -> DataFrame:
+    long = segment_report(mig, config)
+    wide = long.groupBy("measure", "from_state", "to_state").pivot(SEGMENT, segments(config)).agg(F.first("value"))
     return wide.select(
         "measure", "from_state", D.label(F.col("from_state"), D.IFRS_LABELS).alias("from_label"),
         "to_state", D.label(F.col("to_state"), D.IFRS_LABELS).alias("to_label"),
-        *segments(book.config),
+        *segments(config),
     )
 
 
@@ -293,19 +304,31 @@ def save_stage_tables(spark: SparkSession, base: str, folder: str | None = None)
     return out
 
 
+def write_reports(mig: DataFrame, config: Config, paths: dict[str, str]) -> None:
+    """Writes the vintage cube and the two risk tables as CSV files with
+    headers, each to the new folder that ``paths`` names for it."""
+    risk = stage(risk_table(mig, config), "risk")
+    tables = {
+        "vintage_cube": vintage.vintage_cube(mig),
+        "risk_probabilities": risk.where(F.col("measure") != "one_month"),
+        "risk_one_month": risk.where(F.col("measure") == "one_month"),
+    }
+    for name, path in paths.items():
+        tables[name].write.mode("errorifexists").option("header", True).csv(path)
+
+
+REPORT_TABLES = ["vintage_cube", "risk_probabilities", "risk_one_month"]
+
+
 def export_reports(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Writes the vintage cube and the two risk report tables as CSV files
     with headers below ``folder``, and reports each table's rows and path."""
     root = folder or _output_root(spark)
-    tables = {
-        "vintage_cube": vintage_cube(spark, base),
-        "risk_probabilities": risk_report(spark, base).where(F.col("measure") != "one_month"),
-        "risk_one_month": risk_report(spark, base).where(F.col("measure") == "one_month"),
-    }
+    book, mig = migration(spark, base)
+    paths = {name: storage.new_version_path(root, f"export_{name}") for name in REPORT_TABLES}
+    write_reports(mig, book.config, paths)
     out = None
-    for name, df in tables.items():
-        path = storage.new_version_path(root, f"export_{name}")
-        df.write.mode("errorifexists").option("header", True).csv(path)
+    for name, path in paths.items():
         back = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows"))
         part = back.select(F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path"))
         out = part if out is None else out.unionByName(part)

@@ -30,8 +30,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
+def committed_versions(spark: SparkSession, root: str, name: str, last_table: str = "") -> list[str]:
+    """Committed version folders of a table, oldest first. A version that holds
+    several tables counts once the one named ``last_table`` is complete."""
     table = f"{root.rstrip('/')}/{name}"
     fs, p = _fs(spark, table)
     if not fs.exists(p):
@@ -40,7 +41,7 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     for st in fs.listStatus(p):
         child = st.getPath()
         if st.isDirectory() and child.getName().startswith("v="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, SUCCESS)
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, f"{last_table}/{SUCCESS}".lstrip("/"))
             if fs.exists(marker):
                 out.append(child.toString())
     return sorted(out, key=lambda s: s.rsplit("v=", 1)[1])

@@ -27,12 +27,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 @dataclass
 class Inputs:
-    """The raw monthly-report tables of one dataset."""
+    """The monthly-report tables of one dataset. ``cleaned``: ``snapshots``
+    already is the panel, one typed row per loan and month."""
 
     snapshots: DataFrame
     writeoffs: DataFrame
     fx: DataFrame
     text: DataFrame | None = None
+    cleaned: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, base: str, with_text: bool = False) -> "Inputs":

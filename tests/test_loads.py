@@ -5,12 +5,14 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rollrate.plans import build, ingest_jobs, reports
 from rollrate.plans.book import Book
 from rollrate.sinks import storage
-from rollrate.sinks.panel_table import PanelTable
+from rollrate.sinks.panel_table import PanelTable, merge_sheet
 from rollrate.sources.tables import SNAPSHOT_TEXT
 from rollrate.streaming import ingest as stream_ingest
 from tests.compare import normalize
@@ -21,25 +23,40 @@ def _rows(df):
 
 
 def test_monthly_load_is_idempotent_and_atomic(spark, sf0001):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root, other = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
     sheet = ingest_jobs.ingest_portfolio_text(spark, sf0001).drop("source_row")
     panel = Book.read(spark, sf0001).panel.select(*sheet.columns).withColumn("origin", F.lit("panel"))
-    other = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = PanelTable(spark, root)
-    table.write_initial(panel)
+    table = PanelTable(spark, root, sheet.schema)
+    assert table.read().count() == 0
+    table.add_months(panel)
+    before = _rows(table.read())
+    assert before == _rows(panel)
     table.load(sheet)
     once = _rows(table.read())
+    assert once == _rows(merge_sheet(panel, sheet)) != before
     table.load(sheet)
     assert _rows(table.read()) == once
+    # Only the sheet's months were written again.
+    touched = {r.month for r in sheet.select("month").distinct().collect()}
+    assert {r.month for r in table.loads().groupBy("month").count().where("count > 1").collect()} <= touched
     for _ in range(2):
         assert _rows(ingest_jobs.monthly_incremental_load(spark, sf0001, other)) == once
-    rejected = storage.read_latest(spark, other, "rejected")
-    assert _rows(rejected) == _rows(ingest_jobs.rejected_text_rows(spark, sf0001).select(*rejected.columns))
-    # a load that never committed (no success marker) is ignored by readers
-    stray = storage.new_version_path(root, "panel")
-    sheet.withColumn("origin", F.lit("text")).write.partitionBy("month").parquet(stray)
-    os.remove(os.path.join(stray, "_SUCCESS"))
+    rejected = ingest_jobs.rejected_sheet_rows(spark, other)
+    assert _rows(rejected) == _rows(ingest_jobs.rejected_text_rows(spark, sf0001).select(*rejected.columns).distinct())
+
+
+def test_a_stopped_load_changes_nothing(spark, sf0001, monkeypatch):
+    sheet = ingest_jobs.ingest_portfolio_text(spark, sf0001).drop("source_row")
+    table = PanelTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), sheet.schema)
+    table.load(sheet.where("principal > 1000"))
+    once = _rows(table.read())
+    with monkeypatch.context() as m:
+        m.setattr(SparkSession, "read", property(lambda _: 1 / 0))  # stops it between rows and entry
+        with pytest.raises(ZeroDivisionError):
+            table.add_months(sheet.withColumn("origin", F.lit("text")))
     assert _rows(table.read()) == once
+    table.load(sheet)
+    assert _rows(table.read()) == _rows(sheet.withColumn("origin", F.lit("text")))
 
 
 def test_stream_ingest_restarts_without_loss_or_doubles(spark, sf0001):
