@@ -47,21 +47,25 @@ REMEMBERED = 500_000
 _PIECE = re.compile(r"\s*\S+|\s+")
 # A word of Latin letters, perhaps after a line end and before marks: each is a unit of the byte-level split.
 _WORD = re.compile(r"(\n?)( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?)#*$%&|]*)")
+_MARKS = ".,;:!?)#*$%&|"
 # White space for Python but not for the tokenizer's split pattern.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WIDE_GAP = re.compile(r" \s")
 
 
 class _Remembered(dict):
-    """Looks a key up, and works its value out the first time."""
+    """Looks a key up, and works its value out the first time. When half of the
+    room is full, its words become the older half; those met again return, so
+    frequent words stay."""
 
     def __init__(self, make: Callable[[str], bytes]):
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) > REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.make(key)
+        self[key] = value = self.older.get(key) or self.make(key)
         return value
 
 
@@ -144,12 +148,20 @@ def encoder(model: str) -> Callable[[str], bytes]:
         if not plain:
             return ids(piece)
         line, word, marks = plain.groups()
+        return unit(line) + word_ids(word) + unit(marks)
+
+    def word_ids(word: str) -> bytes:
         spelled = word.replace(" ", space) if word.isascii() else word.encode().decode("latin-1").translate(letters)
-        found = array("i", [token.id for token in merges.tokenize(spelled)]).tobytes()
-        return unit(line) + found + unit(marks) if line or marks else found
+        return array("i", [token.id for token in merges.tokenize(spelled)]).tobytes()
+
+    def after_space_ids(word: str) -> bytes:
+        bare = word.rstrip(_MARKS)
+        if bare.isascii() and bare.isalpha():
+            return after_space[bare] + unit(word[len(bare) :]) if len(bare) < len(word) else word_ids(f" {word}")
+        return b"".join(map(piece_ids, _PIECE.findall(f" {word}")))
 
     pieces = _Remembered(piece_ids)
-    after_space = _Remembered(lambda word: b"".join(map(piece_ids, _PIECE.findall(f" {word}"))))
+    after_space = _Remembered(after_space_ids)
 
     def encode(text: str) -> bytes:
         if not by_word or any(map(text.__contains__, unusual)):
@@ -166,4 +178,4 @@ def byte_letters() -> dict[int, int]:
     """The letter that stands for each byte in a byte-level vocabulary: printable
     Latin-1 characters stand for themselves, the others follow from U+0100."""
     hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-    return {byte: 0x100 + k for k, byte in enumerate(hidden)}
+    return {byte: byte for byte in range(0x100)} | {byte: 0x100 + k for k, byte in enumerate(hidden)}
