@@ -46,7 +46,9 @@ REMEMBERED = 500_000
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 # A word of Latin letters, perhaps after a line end and before marks: each is a unit of the byte-level split.
-_WORD = re.compile(r"(\n?)( ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([.,;:!?)#*$%&|]*)")
+_LATIN = r"[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+"
+_WORD = re.compile(rf"(\n?)( ?{_LATIN})([.,;:!?)#*$%&|]*)")
+_BARE = re.compile(_LATIN)
 _MARKS = ".,;:!?)#*$%&|"
 # White space for Python but not for the tokenizer's split pattern.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -156,7 +158,7 @@ def encoder(model: str) -> Callable[[str], bytes]:
 
     def after_space_ids(word: str) -> bytes:
         bare = word.rstrip(_MARKS)
-        if bare.isascii() and bare.isalpha():
+        if _BARE.fullmatch(bare):
             return after_space[bare] + unit(word[len(bare) :]) if len(bare) < len(word) else word_ids(f" {word}")
         return b"".join(map(piece_ids, _PIECE.findall(f" {word}")))
 
