@@ -5,7 +5,7 @@ stands for. A word's vector is the mean of the hashed vectors of the word and of
 character n-grams; a document's vector is the mean of its words' vectors, and a
 softmax layer turns it into the probability of label 1. Vectors and layer are
 trained together by stochastic gradient descent in numpy on a bounded sample of
-labelled documents, whose features are counted on the executors.
+labelled documents, in one task of an executor.
 
 The trained model is linear in the features, so scoring needs one number per
 feature. A text's features are hashed with numpy from its characters, some
@@ -40,7 +40,7 @@ _BASE, _SPREAD = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Training:
-    """``documents`` bounds the labelled sample that reaches the driver."""
+    """``documents`` bounds the labelled sample."""
 
     documents: int = 4000
     dimensions: int = 8
@@ -114,8 +114,17 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training(), k
     )
     texts = docs.select(F.col(quoted(key)).cast("long").alias("id"), F.col(quoted(text)).cast("string").alias("text"))
     found = texts.join(F.broadcast(stage(chosen, "labels")), "id").mapInPandas(_counted, "id long, label int, features array<int>, weights array<float>")
-    sample = found.toArrow().to_pandas().sort_values(["id", "label"])
-    return fitted([(label, f.astype(int), w.astype(float)) for label, f, w in zip(sample["label"], sample["features"], sample["weights"], strict=True)], training)
+    # The sample is bounded, so one task can learn from it; the driver receives the model alone.
+    learned = found.repartition(1).sortWithinPartitions("id", "label").mapInPandas(_learner(training), "scores array<double>, bias double").first()
+    return QualityModel(np.array(learned["scores"]), learned["bias"]) if learned else fitted([], training)
+
+
+def _learner(training: Training) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = fitted([example for batch in batches for example in zip(batch["label"], batch["features"], batch["weights"], strict=True)], training)
+        yield pd.DataFrame({"scores": [model.scores], "bias": [model.bias]})
+
+    return learn
 
 
 def fitted(examples: list[tuple[int, np.ndarray, np.ndarray]], training: Training) -> QualityModel:
