@@ -79,15 +79,16 @@ def bucket_lengths(histogram: dict[int, int], buckets: int) -> list[int]:
     counts = np.array([histogram[n] for n in lengths.tolist()], float)
     n = np.concatenate([[0], np.cumsum(counts)])
     tokens = np.concatenate([[0], np.cumsum(counts * lengths)])
-    # padding[i, j]: of lengths i to j padded to length j
-    padding = lengths * (n[1:] - n[:-1, None]) - (tokens[1:] - tokens[:-1, None])
-    padding[np.tril_indices(len(lengths), -1)] = np.inf
-    best, cuts = padding[0], []
+    # best[j]: least padding of the lengths up to j, the last bucket being lengths[j]
+    best, cuts = lengths * n[1:] - tokens[1:], []
     for _ in range(min(buckets, len(lengths)) - 1):
-        # cheapest split before i, or none
-        options = np.concatenate([[0], best[:-1]])[:, None] + padding
-        cuts.append(options.argmin(axis=0))
-        best = options.min(axis=0)
+        before, cut, best = np.concatenate([[0], best[:-1]]), np.zeros(len(lengths), int), best.copy()
+        for j, length in enumerate(lengths):
+            # the last bucket starts at i and pads lengths i to j
+            padding = before[: j + 1] + length * (n[j + 1] - n[: j + 1]) - (tokens[j + 1] - tokens[: j + 1])
+            cut[j] = padding.argmin()
+            best[j] = padding[cut[j]]
+        cuts.append(cut)
     found, end = [], len(lengths) - 1
     for cut in reversed([np.zeros(len(lengths), int), *cuts]):
         found.append(int(lengths[end]))
