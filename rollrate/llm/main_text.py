@@ -36,6 +36,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
+# Hidden elements that may hold others of their kind.
+NESTING = frozenset("template object svg".split())
 # An opening tag that ends an open element of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Open elements that such an end does not reach past.
@@ -47,14 +49,15 @@ _NAME = re.compile("[a-z]+")
 
 class Page(HTMLParser):
     """Block elements in page order, each with its parent, and the text pieces
-    with the element that holds them."""
+    with the element that holds them. In ``marked`` pages every element says in
+    ``data-main`` whether it belongs to the article."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, marked: bool = False):
         super().__init__(convert_charrefs=True)
         self.tags, self.names, self.parents, self.depths, self.main = ["#page"], [set()], [-1], [0], [1]
         self.own, self.linked, self.pieces = [0], [0], []
         self._open: list[tuple[str, int]] = [("#page", 0)]
-        self._hidden, self._links = "", 0
+        self._hidden, self._inside, self._links, self._marked = "", 0, 0, marked
         self.feed(html)
         self.close()
 
@@ -62,9 +65,10 @@ class Page(HTMLParser):
         # A head may lack its end tag. All that can stand in one is hidden or
         # void, so the head itself need not be an element.
         if self._hidden or tag == "head":
+            self._inside += tag == self._hidden and tag in NESTING
             return
         if tag in HIDDEN:
-            self._hidden = tag
+            self._hidden, self._inside = tag, 1
             return
         if tag == "body":
             self._unwind({"p"}, set())
@@ -83,7 +87,7 @@ class Page(HTMLParser):
             self.names.append(set(_NAME.findall(f"{found.get('class') or ''} {found.get('id') or ''} {found.get('role') or ''}".lower())))
             self.parents.append(at)
             self.depths.append(self.depths[at] + 1)
-            self.main.append(int(found.get("data-main") or self.main[at]))
+            self.main.append(int(found.get("data-main") or self.main[at]) if self._marked else 0)
             self.own.append(0)
             self.linked.append(0)
             at = len(self.tags) - 1
@@ -92,7 +96,8 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._hidden:
-            if tag == self._hidden:
+            self._inside -= tag == self._hidden
+            if not self._inside:
                 self._hidden = ""
             return
         if any(tag == name for name, _ in self._open[1:]):
@@ -107,6 +112,10 @@ class Page(HTMLParser):
             self.own[at] += size
             self.linked[at] += size * bool(self._links)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if IE]>`` are comments in HTML."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def _close(self) -> str:
         name, at = self._open.pop()
         self._links -= name == "a"
@@ -167,7 +176,7 @@ def main_text(page: Page, evidence: np.ndarray) -> str:
 def trained(layouts: int = LAYOUTS, seed: int = 17) -> tuple[dict[str, int], Trees]:
     """The known words with their columns, and the trees."""
     random = np.random.default_rng(seed)
-    pages = [Page(layout(random)) for _ in range(layouts)]
+    pages = [Page(layout(random), marked=True) for _ in range(layouts)]
     seen = Counter(name for page in pages for tag, found in zip(page.tags, page.names, strict=True) for name in (f"<{tag}>", *found))
     names = {name: k for k, name in enumerate(sorted(name for name, n in seen.items() if n >= 5))}
     return names, boosted(np.concatenate([node_features(page, names) for page in pages]), np.concatenate([page.main for page in pages]))
