@@ -42,9 +42,9 @@ def near_duplicate_vectors(
     """Per vector ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable over links) and ``kept``."""
     rows = table.select(F.col(quoted(key)).cast("long").alias("id"), F.col(quoted(label)).cast("string").alias("label"), F.col(quoted(vector)).cast("array<double>").alias("vector"))
-    rows = stage(rows.where("id is not null").mapInPandas(_directions, "id long, place string, direction binary"), "directions")
+    rows = stage(rows.where("id is not null").mapInPandas(_directions, "id long, group string, place string, direction binary"), "directions")
     equal = stage(rows.where("place is not null").groupBy("place").agg(F.min("id").alias("first"), F.count("*").alias("n")), "equal")
-    firsts = rows.join(equal.select(F.col("first").alias("id"), "n"), "id").select("id", "n", "direction", F.substring_index("place", "/", 2).alias("group"))
+    firsts = rows.join(equal.select(F.col("first").alias("id"), "n"), "id").select("id", "n", "direction", "group")
     sample = [np.frombuffer(row[0]) for row in firsts.orderBy(F.xxhash64("id")).limit(SAMPLE).select("direction").toLocalIterator()]
     coded = stage(firsts.mapInPandas(_coder(rotation(sample)), "id long, n long, direction binary, group string, codes array<int>"), "codes")
 
@@ -91,21 +91,25 @@ def rotation(sample: list[np.ndarray], rounds: int = 30) -> np.ndarray:
 
 
 def _directions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Unit vectors, and a ``place`` that equal ones of a label share."""
+    """Unit vectors, the ``group`` of their label and length, and a ``place``
+    that equal ones of a group share. A length has no slash, so whatever the
+    label, no two groups have one name."""
     for batch in batches:
-        places, directions = [], []
+        groups, places, directions = [], [], []
         for label, vector in zip(batch["label"], batch["vector"], strict=True):
             values = np.array([] if vector is None else vector, float)
             largest = np.abs(values).max() if len(values) else 0
             if label is None or not np.isfinite(largest) or largest == 0:
+                groups.append(None)
                 places.append(None)
                 directions.append(None)
                 continue
             values = values / largest
             unit = (values / np.linalg.norm(values) + 0.0).tobytes()
-            places.append(f"{label.replace('/', '//')}/{len(values)}/{xxh3_128_hexdigest(unit)}")
+            groups.append(f"{label}/{len(values)}")
+            places.append(f"{groups[-1]}/{xxh3_128_hexdigest(unit)}")
             directions.append(unit)
-        yield pd.DataFrame({"id": batch["id"], "place": places, "direction": directions})
+        yield pd.DataFrame({"id": batch["id"], "group": groups, "place": places, "direction": directions})
 
 
 def _coder(turn: np.ndarray):
