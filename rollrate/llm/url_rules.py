@@ -45,11 +45,12 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The longest rule that fits, as a struct of length, rule and verdict."""
+    """The longest rule that fits, as a struct with its text and verdict. Of an
+    allow and a block for the same place, the allow holds."""
     found = [
         F.when(
             ((host == r.host) | host.endswith(f".{r.host}")) & path.startswith(r.path),
-            F.struct(F.lit(len(r.host + r.path)).alias("length"), F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict")),
+            F.struct(F.lit(len(r.host + r.path)).alias("length"), F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict == "allow").alias("allowed"), F.lit(r.verdict).alias("verdict")),
         )
         for r in rules
     ]
@@ -94,10 +95,30 @@ def _without_dots(path: Column) -> Column:
     return F.array_join(F.aggregate(F.slice(steps, F.lit(2), F.size(steps)), F.array(F.lit("")), followed), "/")
 
 
+REFERENCE = r"(?s)^(?:[xX]([0-9A-Fa-f]{1,6})|([0-9]{1,7}));?(.*)$"
+NAMED = {"&quot;": '"', "&apos;": "'", "&lt;": "<", "&gt;": ">", "&amp;": "&"}  # the ampersand last
+
+
+def _decoded(text: Column) -> Column:
+    """Character references of ASCII characters decoded; URLs hold no others."""
+
+    def character(part: Column) -> Column:
+        digits, rest = F.regexp_extract(part, REFERENCE, 1), F.regexp_extract(part, REFERENCE, 3)
+        code = F.when(digits != "", F.conv(digits, 16, 10)).otherwise(F.regexp_extract(part, REFERENCE, 2)).try_cast("int")
+        return F.when(code.between(1, 127), F.concat(F.char(code), rest)).otherwise(F.concat(F.lit("&#"), part))
+
+    parts = F.split(text, "&#")
+    plain = F.array_join(F.concat(F.slice(parts, 1, 1), F.transform(F.slice(parts, F.lit(2), F.size(parts)), character)), "")
+    for name, sign in NAMED.items():
+        plain = F.replace(plain, F.lit(name), F.lit(sign))
+    return plain
+
+
 def _links(pages: DataFrame) -> DataFrame:
     canonical = F.regexp_extract(F.regexp_extract("html", CANONICAL, 0), HREF, 1)
     refresh = F.regexp_extract(F.regexp_extract("html", REFRESH, 0), REFRESH_URL, 1)
     named = pages.select("url", F.explode(F.array(canonical, refresh)).alias("target")).where("target != ''")
+    named = named.withColumn("target", F.when(F.col("target").contains("&"), _decoded(F.col("target"))).otherwise(F.col("target")))
     host, path = host_and_path(F.col("url"))
     folder = F.concat(F.regexp_extract(path, "(?s)^(.*)/", 1), F.lit("/"))
     full = (
