@@ -168,32 +168,31 @@ def resolve_successor(df: DataFrame, succ: DataFrame) -> DataFrame:
     ).drop("link")
 
 
-def successor_key(successor: Column, own: Column) -> Column:
-    """Join key towards the successor. Rows without a successor (most rows)
-    get a unique key that matches no loan, so they spread over partitions
-    instead of all hashing NULL to one."""
-    return F.coalesce(successor, F.concat(F.lit("\u0000"), own))
+def successor_values(df: DataFrame, *columns: str) -> DataFrame:
+    """Per loan and month with a successor: the successor's ``columns`` one
+    month later, each as ``successor_<column>``. Only rows with a successor take
+    part. All old loans of one client may have the same one, so such a successor
+    is looked up in several tasks."""
+    heirs = df.where(F.col("successor_id").isNotNull()).select("loan_id", "month", "successor_id")
+    values = df.select(
+        F.col("loan_id").alias("successor_id"), F.add_months(F.col("month"), -1).alias("month"), *[F.col(c).alias(f"successor_{c}") for c in columns]
+    )
+    return salted_join(heirs, values, ["successor_id", "month"]).drop("successor_id")
 
 
 def inherit_successor_state(df: DataFrame) -> DataFrame:
     """Next reason is the worse of the loan's own and its successor's; next
-    bucket and regulator class are the successor's at t + 1."""
-    s = df.select(
-        F.col("loan_id").alias("_succ_key"),
-        F.add_months(F.col("month"), -1).alias("month"),
-        F.col("reason").alias("_s_reason"),
-        F.col("bucket").alias("_s_bucket"),
-        F.col("regulator_class").alias("_s_class"),
-    )
-    df = df.withColumn("_succ_key", successor_key(F.col("successor_id"), F.col("loan_id")))
-    df = df.join(s, ["_succ_key", "month"], "left").drop("_succ_key")
+    bucket and regulator class are the successor's at t + 1. ``df`` is read
+    several times and should be a stored table."""
+    inherited = ["reason", "bucket", "regulator_class"]
+    df = df.join(successor_values(df, *inherited), ["loan_id", "month"], "left")
     return df.withColumns(
         {
-            "next_reason": F.greatest(F.col("next_reason"), F.col("_s_reason")),
-            "next_bucket": F.coalesce(F.col("_s_bucket"), F.col("next_bucket")),
-            "next_regulator_class": F.coalesce(F.col("_s_class"), F.col("next_regulator_class")),
+            "next_reason": F.greatest("next_reason", "successor_reason"),
+            "next_bucket": F.coalesce("successor_bucket", "next_bucket"),
+            "next_regulator_class": F.coalesce("successor_regulator_class", "next_regulator_class"),
         }
-    ).drop("_s_reason", "_s_bucket", "_s_class")
+    ).drop(*[f"successor_{c}" for c in inherited])
 
 
 def reconcile_reported(df: DataFrame) -> DataFrame:

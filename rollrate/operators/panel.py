@@ -49,17 +49,20 @@ def keyed_rows(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
-    """Loan-months with more than one raw row: rows, distinct rows, distinct files."""
+    """Loan-months with more than one raw row: rows, distinct rows, distinct
+    files. Repeated keys are found from the keys alone; only their rows are then
+    read in full."""
+    keys = ["loan_id", "month"]
     keyed = keyed_rows(raw)
-    data_cols = [c for c in raw.columns]
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     return (
-        keyed.groupBy("loan_id", "month")
+        keyed.join(repeated.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in data_cols])).alias("distinct_rows"),
+            F.count_distinct(F.struct(*raw.columns)).alias("distinct_rows"),
             F.count_distinct("source_file").alias("files"),
         )
-        .where(F.col("rows") > 1)
     )
 
 

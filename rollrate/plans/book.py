@@ -8,6 +8,7 @@ same plan subtree twice and Spark reuses its exchanges.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 
 from rollrate.config import DEFAULT, Config
 from rollrate.functions.sizing import scalars
-from rollrate.functions.windows import with_neighbours
 from rollrate.functions.materialize import materialize
+from rollrate.functions.stage import stage
+from rollrate.functions.windows import with_neighbours
 from rollrate.operators import arrears, currency, panel
 from rollrate.operators import restructuring as H
 from rollrate.sources.tables import Inputs
@@ -34,6 +36,13 @@ class Book:
         spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         return cls(spark, Inputs.read(spark, base, with_text=with_text), config)
 
+    def with_stored_panel(self) -> "Book":
+        """The same book over its panel, cleaned once and written. The rules of
+        a build read it many times, each other columns."""
+        if self.inputs.cleaned:
+            return self
+        return Book(self.spark, replace(self.inputs, snapshots=stage(self.panel, "panel"), cleaned=True), self.config)
+
     # -- cleaning -------------------------------------------------------
     @cached_property
     def cleaned(self) -> panel.CleanResult:

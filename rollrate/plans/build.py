@@ -29,7 +29,7 @@ from rollrate.sinks import storage
 from rollrate.sources.tables import FX_QUOTES, SNAPSHOTS, WRITEOFFS, table_path
 
 # Raise this when a rule changes, so that stored stages are built again.
-RULES = 2
+RULES = 3
 
 STAGE_ONE = "stage_one"
 STAGE_TWO = "migration"
@@ -49,41 +49,41 @@ def stage_one(book: Book) -> DataFrame:
     return df.join(status, ["loan_id", "month"], "left")
 
 
+# What the month-to-month rules read of a loan-month. All other columns wait
+# for the last join.
+MOVING = [
+    "loan_id", "month", "client_id", "sector", "fx_rate", "principal_lcy", "interest_lcy", "written_off_on", *M.NEXT_COPIES,
+]
+
+
 def stage_two(book: Book, one: DataFrame) -> DataFrame:
+    """Works out next month's state on narrow rows, and joins them to the wide
+    table once."""
     cfg = book.config
     t_last = book.last_month
-    hist, linked = book.hist, book.linked
-    df = one.repartition("loan_id")
-    df = M.adjacent(df)
+    df = M.adjacent(one.select(*MOVING).repartition("loan_id"))
     df = M.with_savings_use(df)
     df = M.implied_moratorium(df, cfg)
     df = M.close_exited(df)
-    df = M.resolve_successor(df, M.successor_candidates(hist, linked, cfg, book.restructuring_events))
-    df = M.inherit_successor_state(df)
+    df = M.resolve_successor(df, M.successor_candidates(book.hist, book.linked, cfg, book.restructuring_events))
+    df = M.inherit_successor_state(stage(df, "adjacent"))
     df = M.reconcile_reported(df)
     df = M.writeoff_transitions(df, cfg)
     df = M.censor_last_month(df, t_last)
-    df = M.ifrs_buckets(df)
+    df = stage(M.ifrs_buckets(df), "next-states")
     df = M.client_contamination(df, cfg.skew_salts)
-    fcy = book.rates.where(F.col("currency") == cfg.reporting_currency).select(
-        "month", F.col("fx_rate").alias("fcy_rate")
-    )
+    fcy = book.rates.where(F.col("currency") == cfg.reporting_currency).select("month", F.col("fx_rate").alias("fcy_rate"))
     df = df.join(checked_broadcast(fcy, cfg.broadcast_max_rows), "month", "left").withColumns(
         {
             "principal_fcy": F.try_divide(F.col("principal_lcy"), F.col("fcy_rate")),
             "interest_fcy": F.try_divide(F.col("interest_lcy"), F.col("fcy_rate")),
         }
     )
-    # Sector totals come from the stage-one table, which already holds the
-    # local-currency principal, instead of re-deriving exposures from the inputs.
-    fcy_b = checked_broadcast(fcy, cfg.broadcast_max_rows)
-    sector_rows = one.select("sector", "month", "principal_lcy").join(fcy_b, "month", "left").withColumn(
-        "principal_fcy", F.try_divide(F.col("principal_lcy"), F.col("fcy_rate"))
-    )
-    groups = M.top_sector_groups(sector_rows, t_last, cfg.top_sectors)
-    df = df.join(M.broadcast_sector_groups(groups, cfg), "sector", "left").withColumn(
-        "sector_group", F.coalesce(F.col("sector_group"), F.lit("Other"))
+    sector_rows = one.select("sector", "month", "principal_lcy").join(checked_broadcast(fcy, cfg.broadcast_max_rows), "month", "left")
+    groups = M.top_sector_groups(
+        sector_rows.withColumn("principal_fcy", F.try_divide(F.col("principal_lcy"), F.col("fcy_rate"))), t_last, cfg.top_sectors
     )
+    df = df.join(groups.select("sector", "sector_group"), "sector", "left").withColumn("sector_group", F.coalesce("sector_group", F.lit("Other")))
     df = M.regulator_class_next(df)
     days = F.datediff(F.col("matures_on"), F.col("month")) / 365.0
     df = df.withColumns(
@@ -93,7 +93,8 @@ def stage_two(book: Book, one: DataFrame) -> DataFrame:
         }
     )
     df = M.restructuring_counts(df)
-    return df.drop(*[c for c in HELPERS if c in df.columns])
+    rest = one.select("loan_id", "month", *[c for c in one.columns if c not in df.columns])
+    return rest.join(df, ["loan_id", "month"]).drop(*HELPERS)
 
 
 def work_key(book: Book, base: str) -> str:
@@ -113,7 +114,7 @@ class MigrationBuild:
     """
 
     def __init__(self, book: Book, workdir: str | None = None):
-        self.book = book
+        self.book = book.with_stored_panel()
         self.workdir = workdir
 
     def _materialise(self, name: str, make) -> DataFrame:
@@ -148,20 +149,12 @@ def net_repayments(mig: DataFrame, t_last) -> DataFrame:
     """Per month before the last: LCY principal that left the book, net of
     next month's balance at this month's rate and of the successor's LCY
     balance next month (subtracted once per old loan)."""
-    succ = mig.select(
-        F.col("loan_id").alias("_succ_key"),
-        F.add_months(F.col("month"), -1).alias("month"),
-        F.col("principal_lcy").alias("_succ_lcy"),
-    )
-    df = (
-        mig.where(F.col("month") < F.lit(t_last))
-        .withColumn("_succ_key", M.successor_key(F.col("successor_id"), F.col("loan_id")))
-        .join(succ, ["_succ_key", "month"], "left")
-    )
+    moved = M.successor_values(mig, "principal_lcy")
+    df = mig.where(F.col("month") < F.lit(t_last)).join(moved, ["loan_id", "month"], "left")
     repaid = (
         F.coalesce(F.col("principal_lcy"), F.lit(0.0))
         - F.coalesce(F.col("next_principal_lcy"), F.lit(0.0))
-        - F.coalesce(F.col("_succ_lcy"), F.lit(0.0))
+        - F.coalesce(F.col("successor_principal_lcy"), F.lit(0.0))
     )
     return df.groupBy("month").agg(F.sum(repaid).alias("repaid_lcy"), F.count(F.lit(1)).alias("loans"))
 

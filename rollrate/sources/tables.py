@@ -48,12 +48,12 @@ class Inputs:
     @classmethod
     def from_workbooks(cls, spark: SparkSession, folder: str, file_glob: str = "*.xlsx") -> "Inputs":
         """The three sheets of every monthly workbook in ``folder``, typed the
-        same way as sheets delivered as raw text."""
-        from rollrate.sources import text, workbook
+        same way as sheets delivered as raw text. Rows that cannot be keyed stay
+        out; ``workbook.portfolio_rows`` has them."""
+        from rollrate.sources import workbook
 
-        portfolio = text.parse(workbook.scan_workbooks(spark, folder, workbook.PORTFOLIO, file_glob))
         return cls(
-            snapshots=portfolio.drop("month"),
+            snapshots=workbook.portfolio_rows(spark, folder, file_glob)[0],
             writeoffs=workbook.typed_writeoffs(workbook.scan_workbooks(spark, folder, workbook.WRITE_OFFS, file_glob)),
             fx=workbook.typed_fx(workbook.scan_workbooks(spark, folder, workbook.FX_RATES, file_glob)),
         )

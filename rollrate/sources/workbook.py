@@ -81,7 +81,8 @@ def _sheet_path(z: zipfile.ZipFile, sheet: str) -> str | None:
 
 
 def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
-    """(row number, cell texts by position) of one sheet of a workbook."""
+    """(row number, cell texts by position) of one sheet of a workbook. Rows
+    without a number follow the one before them; empty cells are None."""
     with zipfile.ZipFile(BytesIO(content)) as z:
         path = _sheet_path(z, sheet)
         if path is None:
@@ -89,6 +90,7 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | Non
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
             shared = [_text(si) for si in ElementTree.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_NS}si")]
+        number = 0
         with z.open(path) as f:
             for _, el in ElementTree.iterparse(f):
                 if el.tag != f"{_NS}row":
@@ -104,7 +106,8 @@ def sheet_rows(content: bytes, sheet: str) -> Iterator[tuple[int, list[str | Non
                         if v is not None and v.text is not None:
                             cells[i] = shared[int(v.text)] if kind == "s" else v.text
                 width = max(cells) + 1 if cells else 0
-                yield int(el.get("r")), [cells.get(i) for i in range(width)]
+                number = int(el.get("r") or number + 1)
+                yield number, [cells.get(i) or None for i in range(width)]
                 el.clear()
 
 
@@ -126,7 +129,7 @@ def _decoder(layout: SheetLayout):
                 name = posixpath.basename(path)
                 cols = {n: [] for n in names}
                 for row_no, cells in sheet_rows(content, layout.sheet):
-                    if row_no <= first_data or not any(c not in (None, "") for c in cells):
+                    if row_no <= first_data or not any(cells):
                         continue
                     cells = (cells + [None] * width)[:width]
                     for n, v in zip(layout.columns, cells):
@@ -149,6 +152,17 @@ def scan_workbooks(spark: SparkSession, folder: str, layout: SheetLayout, file_g
     return files.mapInArrow(_decoder(layout), text_schema(layout))
 
 
+def portfolio_rows(spark: SparkSession, folder: str, file_glob: str = "*.xlsx") -> tuple[DataFrame, DataFrame]:
+    """Typed rows of the portfolio sheets in the snapshot layout, and the rows
+    that cannot be keyed, such as a sheet's totals line, with file and reason."""
+    from rollrate.sources.text import parse, split
+
+    rows, rejected = split(parse(scan_workbooks(spark, folder, PORTFOLIO, file_glob)))
+    texts = [f.name for f in PORTFOLIO_LAYOUT.fields if isinstance(f.dataType, StringType)]
+    words = {c: F.when(F.col(c) == "YES", "Yes").when(F.col(c) == "NO", "No").otherwise(F.col(c)) for c in texts}
+    return rows.withColumns(words).drop("month"), rejected
+
+
 def typed_fx(text_rows: DataFrame) -> DataFrame:
     """FX sheet rows typed: serial dates, numeric rates."""
     from rollrate.sources.text import cell, number

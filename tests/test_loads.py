@@ -79,7 +79,7 @@ def test_stream_ingest_restarts_without_loss_or_doubles(spark, sf0001):
     )
     want = ingest_jobs.ingest_portfolio_text(spark, sf0001).select(*got.columns)
     assert _rows(got) == _rows(want)
-    assert spark.read.parquet(paths.rows).count() == n - spark.read.parquet(paths.rejected).count()
+    assert _rows(spark.read.parquet(paths.rejected)) == _rows(ingest_jobs.rejected_text_rows(spark, sf0001))
 
 
 def test_resumed_build_equals_uninterrupted(spark, sf0001):

@@ -34,6 +34,21 @@ def test_portfolio_sheet_round_trip(spark, sf0001):
     assert [(str(r["report_date"]), r["currency"], r["fx_rate"]) for r in fx] == [("2022-01-31", "USD", 100.25)] * 2
 
 
+def test_rows_without_keys_or_numbers(spark):
+    """A made-up sheet whose rows carry no numbers and end in a totals line."""
+    cols = list(workbook.PORTFOLIO.columns)
+    line = dict.fromkeys(cols) | {"report_date": "44592", "loan_id": "L1", "client_id": "C1", "restructured": "YES", "purpose": " Ä & YES ", "branch": ""}
+    lines = [line, line, line | {"loan_id": "NULL"}, line | {"report_date": "soon"}, dict.fromkeys(cols) | {"principal": "300"}]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "portfolio_2022_01.xlsx")
+    body = [[r[c] for c in cols] for r in lines]
+    write_workbook(path, {"Portfolio OnBalance": [["Report"], [None], [None], cols, cols, *body]}, numbered=False)
+    rows, rejected = workbook.portfolio_rows(spark, os.path.dirname(path))
+    found = rows.select("loan_id", "restructured", "purpose", "branch", "source_row").sort("source_row").collect()
+    assert [tuple(r) for r in found] == [("L1", "Yes", " Ä & YES ", None, 6), ("L1", "Yes", " Ä & YES ", None, 7)]
+    reasons = [(r.source_row, r.reason) for r in rejected.sort("source_row").collect()]
+    assert reasons == [(8, "missing_loan_id"), (9, "missing_report_date"), (10, "missing_loan_id")]
+
+
 def test_book_from_workbooks(spark, sf0001):
     from rollrate.plans.book import Book
     from rollrate.sources.tables import Inputs

@@ -27,7 +27,7 @@ def _is_number(v: str) -> bool:
     return v.strip() == v and v.lower() not in ("nan", "inf", "-inf", "infinity")
 
 
-def write_workbook(path: str, sheets: dict[str, list[list[str | None]]]) -> None:
+def write_workbook(path: str, sheets: dict[str, list[list[str | None]]], numbered: bool = True) -> None:
     shared: list[str] = []
     index: dict[str, int] = {}
     sheet_xml = []
@@ -46,7 +46,7 @@ def write_workbook(path: str, sheets: dict[str, list[list[str | None]]]) -> None
                         index[v] = len(shared)
                         shared.append(v)
                     cells.append(f'<c r="{ref}" t="s"><v>{index[v]}</v></c>')
-            out.append(f'<row r="{r}">{"".join(cells)}</row>')
+            out.append(f'<row r="{r}">{"".join(cells)}</row>' if numbered else f'<row>{"".join(cells)}</row>')
         sheet_xml.append(f'<worksheet xmlns="{_MAIN}"><sheetData>{"".join(out)}</sheetData></worksheet>')
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
         z.writestr("[Content_Types].xml", '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types"/>')
