@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rollrate.llm import embedding_duplicates
+from rollrate.llm import embedding_duplicates, licences
 from rollrate.llm.embedding_duplicates import near_duplicate_vectors
 from rollrate.llm.licences import TEMPLATES, licence_notices
 from rollrate.llm.main_text import with_main_text
@@ -200,6 +200,29 @@ def test_wrapped_licence_notices_are_whole(spark):
     assert [(r.paragraph, r.notice, r.family, r.confirmed) for r in found] == want
 
 
+def test_named_licences_in_unseen_wordings(spark):
+    lines = {
+        "Made available under the terms of the Eclipse Public License v. 2.0": "eclipse",
+        "Available under the Creative Commons Attribution-ShareAlike License": "creative-commons",
+        "Our code may be used under the MIT licence.": "mit",
+        "Everything here is distributed under the GNU LGPL, version 2.1.": "lgpl",
+        "The copyright law was changed under the last government.": "unknown",
+        "They needed a licence from the city to open the bar.": "unknown",
+    }
+    found = licence_notices(spark.createDataFrame([(1, "\n\n".join(lines))], "doc_id long, text string")).collect()
+    assert {r.notice: r.family for r in found} == lines
+
+
+def test_held_out_notices():
+    """A model that has not seen a fourth of the wordings and sentences."""
+    families = list(TEMPLATES)
+    known, weights, bias = licences._fitted(licences.examples(held_out=False), families)
+    unseen = licences.examples(held_out=True)
+    found = (licences._features(unseen, known) @ weights + bias).argmax(axis=1)
+    right = np.array([families.index(family) for family, _ in unseen])
+    assert (found == right).mean() > 0.95 and 0.5 <= licences.trained().surest < 0.99
+
+
 def test_licence_families(spark):
     lines = {
         "Licensed under the Apache License, Version 2.0.": "apache",
