@@ -4,8 +4,9 @@ A rotation of the principal axes, fitted on a bounded sample so that rounding
 each coordinate to its sign loses least, gives every vector a binary code. The
 code is cut into tables: two vectors are compared when one table of theirs
 holds the same bits. What is compared is reranked by the cosine of the original
-vectors in double precision, so no link is wrong; at a cosine of 0.98 the
-tables miss about one pair in a thousand.
+vectors in double precision, so no link is wrong. Tables get more bits as vectors
+get more, so that a vector meets some dozens of others in each, and more tables
+make up for it: they miss about one pair in a thousand at the threshold.
 
 Equal vectors count as one with a weight. A large bucket is cut into blocks and
 each pair of blocks is one matrix product in its own group, which returns link
@@ -18,6 +19,7 @@ link with nothing. Rows without an id are left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +32,9 @@ from rollrate.functions.stage import stage
 from rollrate.llm.columns import quoted
 from rollrate.llm.components import connected_components
 
-TABLES = 8
-TABLE_BITS = 8
-SAMPLE = 20_000  # vectors that the rotation is fitted on
+MET = 64  # vectors that share a table's bits, on average
+MISSED = 0.001  # of pairs at the threshold
+SAMPLE, SAMPLE_BYTES = 20_000, 32 << 20  # of vectors that the rotation is fitted on, at most
 BLOCK = 1024  # vectors of a bucket compared at once with as many others
 
 
@@ -45,8 +47,14 @@ def near_duplicate_vectors(
     rows = stage(rows.where("id is not null").mapInPandas(_directions, "id long, group string, place string, direction binary"), "directions")
     equal = stage(rows.where("place is not null").groupBy("place").agg(F.min("id").alias("first"), F.count("*").alias("n")), "equal")
     firsts = rows.join(equal.select(F.col("first").alias("id"), "n"), "id").select("id", "n", "direction", "group")
-    sample = [np.frombuffer(row[0]) for row in firsts.orderBy(F.xxhash64("id")).limit(SAMPLE).select("direction").toLocalIterator()]
-    coded = stage(firsts.mapInPandas(_coder(rotation(sample)), "id long, n long, direction binary, group string, codes array<int>"), "codes")
+    sample, size = [], 0
+    for row in firsts.orderBy(F.xxhash64("id")).limit(SAMPLE).select("direction").toLocalIterator():
+        sample.append(np.frombuffer(row[0]))
+        size += len(row[0])
+        if size > SAMPLE_BYTES:
+            break
+    tables, bits = table_shape(equal.count(), cosine)
+    coded = stage(firsts.mapInPandas(_coder(rotation(sample, tables * bits), tables), "id long, n long, direction binary, group string, codes array<int>"), "codes")
 
     entries = coded.select("id", F.posexplode("codes").alias("table", "code"), "group")
     sizes = stage(entries.groupBy("group", "table", "code").count().where("count > 1"), "buckets")
@@ -69,10 +77,17 @@ def near_duplicate_vectors(
     )
 
 
-def rotation(sample: list[np.ndarray], rounds: int = 30) -> np.ndarray:
+def table_shape(vectors: int, cosine: float) -> tuple[int, int]:
+    """Number of tables and bits of each. A bit of two vectors differs as often
+    as a random plane through the origin parts them."""
+    bits = max(8, math.ceil(math.log2(max(vectors, 1) / MET)))
+    same = (1 - math.acos(min(cosine, 1)) / math.pi) ** bits
+    return max(1, math.ceil(math.log(MISSED) / math.log(1 - same))) if same < 1 else 1, bits
+
+
+def rotation(sample: list[np.ndarray], bits: int, rounds: int = 30) -> np.ndarray:
     """Projects a vector to as many coordinates as the code has bits. Vectors
     shorter than the longest of the sample are taken as padded with zeros."""
-    bits = TABLES * TABLE_BITS
     width = max([len(v) for v in sample], default=1)
     data = np.zeros((max(len(sample), 1), width))
     for row, found in zip(data, sample, strict=False):
@@ -112,15 +127,15 @@ def _directions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": batch["id"], "group": groups, "place": places, "direction": directions})
 
 
-def _coder(turn: np.ndarray):
-    powers = 1 << np.arange(TABLE_BITS)
+def _coder(turn: np.ndarray, tables: int):
+    powers = 1 << np.arange(turn.shape[1] // tables)
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             codes = []
             for direction in batch["direction"]:
                 unit = np.frombuffer(direction)[: len(turn)]
-                codes.append(((unit @ turn[: len(unit)] >= 0).reshape(TABLES, TABLE_BITS) @ powers).astype(np.int32))
+                codes.append(((unit @ turn[: len(unit)] >= 0).reshape(tables, -1) @ powers).astype(np.int32))
             yield batch.assign(codes=codes)
 
     return code

@@ -5,7 +5,8 @@ from itertools import combinations
 
 import numpy as np
 
-from rollrate.llm.embedding_duplicates import near_duplicate_vectors
+from rollrate.llm import embedding_duplicates
+from rollrate.llm.embedding_duplicates import near_duplicate_vectors, table_shape
 from rollrate.llm.main_text import with_main_text
 from rollrate.llm.packing import bucket_lengths
 from rollrate.llm.url_rules import Rule, url_verdicts
@@ -48,6 +49,28 @@ def test_labels_with_slashes_and_mixed_lengths(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {k: (2, k % 7) for k in range(21)}
 
 
+def test_work_per_vector_stays_level():
+    """Vectors met in all tables together, for a thousand times as many vectors."""
+    met = []
+    for vectors in (10_000, 100_000, 1_000_000, 10_000_000):
+        tables, bits = table_shape(vectors, 0.98)
+        met.append(tables * vectors / 2**bits)
+    assert max(met) < 4 * min(met) and met[-1] < 1500
+
+
+def test_recall_with_more_bits(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "MET", 1)  # as many bits as 64 times the vectors would have
+    pick = np.random.default_rng(5)
+    centres = pick.normal(size=(300, 48))
+    noise = pick.uniform(0.05, 0.2, (3000, 1)) * pick.normal(size=(3000, 48))
+    vectors = centres[pick.integers(0, 300, 3000)] + noise
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98).sum() - len(unit)
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = sum(r.n_links for r in near_duplicate_vectors(table).collect())
+    assert near > 1000 and 0.98 * near <= found <= near
+
+
 def test_references_in_links_and_equal_rules(spark):
     link = '<link rel="canonical" href="{}">'.format
     queries = ["a=1&amp;b=2", "a=1&#38;b=2", "a=1&#x26;b&#61;2", "a=1&b=2", "a=1&amp;amp;b=2"]
