@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -71,3 +71,13 @@ def salted_join(
     copies = F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     s = small.join(hot, list(keys), "left").withColumn(SALT, F.explode(copies)).drop(HOT)
     return b.join(s, [*keys, SALT], how).drop(SALT)
+
+
+def two_smallest(rows: DataFrame, keys: Sequence[str], *columns: str, by: str = "loan_id") -> DataFrame:
+    """Per key the two rows smallest in ``by``, as structs ``first`` and
+    ``second`` of ``by`` and ``columns`` (``second`` is NULL without one). Spark
+    drops all but two rows of a key in each partition before they move, so a hot
+    key costs no more than others."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(by))
+    found = rows.select(*keys, F.struct(by, *columns).alias("_row"), place.alias("_place")).where("_place <= 2")
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("_place") == k, F.col("_row"))).alias(name) for k, name in ((1, "first"), (2, "second"))])

@@ -16,7 +16,7 @@ from rollrate.config import Config
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
 from rollrate.functions.sizing import checked_broadcast
-from rollrate.functions.skew import salted_join
+from rollrate.functions.skew import salted_join, two_smallest
 from rollrate.functions.windows import next_exists, next_value, prev_exists, prev_value
 from rollrate.operators import restructuring as H
 
@@ -109,17 +109,10 @@ def successor_candidates(
         "client_id", F.col("loan_id"), F.col("month").alias("t"), F.add_months(F.col("month"), 1).alias("month")
     )
 
-    def smallest_other(cands: DataFrame, name: str, extra: list[str] = ()) -> DataFrame:
-        first = cands.groupBy(*H.KEYS).agg(F.min_by(F.struct("loan_id", *extra), F.col("loan_id")).alias("c1"))
-        second = (
-            cands.join(first, H.KEYS)
-            .where(F.col("loan_id") != F.col("c1.loan_id"))
-            .groupBy(*H.KEYS)
-            .agg(F.min_by(F.struct("loan_id", *extra), F.col("loan_id")).alias("c2"))
-        )
-        both = first.join(second, H.KEYS, "left")
+    def smallest_other(cands: DataFrame, name: str, *extra: str) -> DataFrame:
+        both = two_smallest(cands, H.KEYS, *extra)
         j = salted_join(old_t, both, H.KEYS, salts=config.skew_salts)
-        pick = F.when(F.col("c1.loan_id") != F.col("loan_id"), F.col("c1")).otherwise(F.col("c2"))
+        pick = F.when(F.col("first.loan_id") != F.col("loan_id"), F.col("first")).otherwise(F.col("second"))
         return j.select(F.col("loan_id"), F.col("t").alias("month"), pick.alias(name)).where(F.col(name).isNotNull())
 
     refi_months = H.refinancing_months(linked)
@@ -130,7 +123,7 @@ def successor_candidates(
     reported = H.new_loans(hist).where(F.col("restructured") | F.col("refinanced")).select(
         *H.KEYS, "loan_id", "restructured", "refinanced"
     )
-    rep = smallest_other(reported, "rep", ["restructured", "refinanced"])
+    rep = smallest_other(reported, "rep", "restructured", "refinanced")
     if restr is None:
         restr = H.all_restructuring_events(hist, linked, config)
     h8 = (

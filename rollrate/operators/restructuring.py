@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rollrate.config import Config
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
-from rollrate.functions.skew import salted_join
+from rollrate.functions.skew import salted_join, two_smallest
 from rollrate.functions.windows import (
     by_loan,
     loan_to_date,
@@ -130,12 +130,18 @@ def linked_new_loans(hist: DataFrame, summary: DataFrame) -> DataFrame:
         "client_id", "month", "loan_id", "restructured", "refinanced", "was_old",
         "prev_arrears_days", "prev_days_to_maturity",
     )
-    df = new.join(summary, KEYS)
+    # The predecessor is one of two loans of the client-month, so its flags are
+    # looked up there, not once for each of perhaps very many new loans.
+    ever = hist.select("loan_id", F.struct("ever_restructured", "ever_refinanced").alias("ever")).distinct()
+    for old in ("old_min1", "old_min2"):
+        summary = summary.join(ever.select(F.col("loan_id").alias(old), F.col("ever").alias(f"{old}_ever")), old, "left")
+    df = salted_join(new, summary, KEYS)
     self_ = F.col("was_old")
     n_links = F.col("n_old") - self_.cast("int")
-    excl_self_min = F.when(self_ & (F.col("loan_id") == F.col("old_min1")), F.col("old_min2")).otherwise(
-        F.col("old_min1")
-    )
+    self_is_first = self_ & (F.col("loan_id") == F.col("old_min1"))
+
+    def predecessor(suffix: str) -> Column:
+        return F.when(self_is_first, F.col(f"old_min2{suffix}")).otherwise(F.col(f"old_min1{suffix}"))
 
     def excl_max(v: str, prev_v: str) -> Column:
         nulls = F.col(f"{v}_nulls") - (self_ & F.col(prev_v).isNull()).cast("int")
@@ -144,20 +150,16 @@ def linked_new_loans(hist: DataFrame, summary: DataFrame) -> DataFrame:
         )
         return F.when(nulls == 0, best)
 
-    df = df.where(n_links > 0).select(
+    return df.where(n_links > 0).select(
         "client_id", "month", "loan_id", "restructured", "refinanced", "was_old",
-        excl_self_min.alias("old_loan_id"),
+        predecessor("").alias("old_loan_id"),
         excl_max("a", "prev_arrears_days").alias("a_excl"),
         excl_max("d", "prev_days_to_maturity").alias("d_excl"),
         F.when(F.col("a_nulls") == 0, F.col("a_max1")).alias("a_all"),
         F.when(F.col("d_nulls") == 0, F.col("d_max1")).alias("d_all"),
+        predecessor("_ever")["ever_restructured"].alias("old_ever_restructured"),
+        predecessor("_ever")["ever_refinanced"].alias("old_ever_refinanced"),
     )
-    ever = hist.select(
-        F.col("loan_id").alias("old_loan_id"),
-        F.col("ever_restructured").alias("old_ever_restructured"),
-        F.col("ever_refinanced").alias("old_ever_refinanced"),
-    ).distinct()
-    return df.join(ever, "old_loan_id", "left")
 
 
 def predecessor_history(linked: DataFrame) -> DataFrame:
@@ -297,17 +299,7 @@ def first_reported_events(panel: DataFrame, config: Config) -> DataFrame:
 def reported_successors(hist: DataFrame) -> DataFrame:
     """Per client and month: the two smallest new loans reported refinanced or
     restructured, with their restructured flags."""
-    rep = new_loans(hist).where(F.col("restructured") | F.col("refinanced"))
-    first = rep.groupBy(*KEYS).agg(
-        F.min_by(F.struct("loan_id", "restructured"), F.col("loan_id")).alias("s1")
-    )
-    second = (
-        rep.join(first, KEYS)
-        .where(F.col("loan_id") != F.col("s1.loan_id"))
-        .groupBy(*KEYS)
-        .agg(F.min_by(F.struct("loan_id", "restructured"), F.col("loan_id")).alias("s2"))
-    )
-    return first.join(second, KEYS, "left")
+    return two_smallest(new_loans(hist).where(F.col("restructured") | F.col("refinanced")), KEYS, "restructured")
 
 
 def replaced_loans(hist: DataFrame) -> DataFrame:
@@ -315,7 +307,7 @@ def replaced_loans(hist: DataFrame) -> DataFrame:
     5, reason 10 if the successor is restructured, else 3."""
     succ = reported_successors(hist)
     df = salted_join(old_loans_present(hist), succ, KEYS)
-    pick = F.when(F.col("s1.loan_id") != F.col("loan_id"), F.col("s1")).otherwise(F.col("s2"))
+    pick = F.when(F.col("first.loan_id") != F.col("loan_id"), F.col("first")).otherwise(F.col("second"))
     df = df.withColumn("s", pick).where(F.col("s").isNotNull())
     return df.select(
         "loan_id", "month", "client_id",

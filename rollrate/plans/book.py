@@ -41,7 +41,9 @@ class Book:
         a build read it many times, each other columns."""
         if self.inputs.cleaned:
             return self
-        return Book(self.spark, replace(self.inputs, snapshots=stage(self.panel, "panel"), cleaned=True), self.config)
+        inputs = replace(self.inputs, snapshots=stage(self.panel, "panel"), cleaned=True)
+        # Rows that cleaning drops still count when the local currency is looked for.
+        return Book(self.spark, inputs, replace(self.config, local_currency=self.local_currency))
 
     # -- cleaning -------------------------------------------------------
     @cached_property

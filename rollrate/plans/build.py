@@ -13,6 +13,7 @@ folder, so that a report reads only its columns.
 from __future__ import annotations
 
 import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,11 +115,15 @@ class MigrationBuild:
     """
 
     def __init__(self, book: Book, workdir: str | None = None):
-        self.book = book.with_stored_panel()
+        self._given = book
         self.workdir = workdir
 
+    @cached_property
+    def book(self) -> Book:
+        return self._given.with_stored_panel()
+
     def _materialise(self, name: str, make) -> DataFrame:
-        spark = self.book.spark
+        spark = self._given.spark
         if self.workdir is None:
             return stage(make(), name)
         found = storage.read_latest(spark, self.workdir, name)

@@ -49,7 +49,8 @@ def migration(spark: SparkSession, base: str, config: Config = DEFAULT) -> tuple
     book = Book.read(spark, base, config)
     key = (spark.sparkContext.applicationId, build.work_key(book, base))
     if key not in _BUILT:
-        _BUILT[key] = (book, build.migration_table(book))
+        made = build.MigrationBuild(book)
+        _BUILT[key] = (made.book, made.run())
     return _BUILT[key]
 
 
