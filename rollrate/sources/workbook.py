@@ -121,6 +121,8 @@ def text_schema(layout: SheetLayout) -> StructType:
 def _decoder(layout: SheetLayout):
     names = [*layout.columns, "source_file", "source_row"]
     width = len(layout.columns)
+    # Named outright, because a column may be empty in a whole batch.
+    schema = pa.schema([*[(n, pa.string()) for n in names[:-1]], ("source_row", pa.int64())])
     first_data = layout.skip_rows + 1 + layout.dropped_rows  # sheet rows before the first kept one
 
     def decode(batches):
@@ -137,10 +139,10 @@ def _decoder(layout: SheetLayout):
                     cols["source_file"].append(name)
                     cols["source_row"].append(row_no)
                     if len(cols["source_row"]) >= 10_000:
-                        yield pa.RecordBatch.from_pydict(cols)
+                        yield pa.RecordBatch.from_pydict(cols, schema)
                         cols = {n: [] for n in names}
                 if cols["source_row"]:
-                    yield pa.RecordBatch.from_pydict(cols)
+                    yield pa.RecordBatch.from_pydict(cols, schema)
 
     return decode
 
