@@ -32,7 +32,7 @@ from rollrate.functions.stage import stage
 from rollrate.llm.columns import quoted
 from rollrate.llm.components import connected_components
 
-MET = 64  # vectors that share a table's bits, on average
+MET = 64  # vectors of the largest group that share a table's bits, on average
 MISSED = 0.001  # of pairs at the threshold
 SAMPLE, SAMPLE_BYTES = 20_000, 32 << 20  # of vectors that the rotation is fitted on, at most
 BLOCK = 1024  # vectors of a bucket compared at once with as many others
@@ -45,7 +45,7 @@ def near_duplicate_vectors(
     ``component_id`` (smallest id reachable over links) and ``kept``."""
     rows = table.select(F.col(quoted(key)).cast("long").alias("id"), F.col(quoted(label)).cast("string").alias("label"), F.col(quoted(vector)).cast("array<double>").alias("vector"))
     rows = stage(rows.where("id is not null").mapInPandas(_directions, "id long, group string, place string, direction binary"), "directions")
-    equal = stage(rows.where("place is not null").groupBy("place").agg(F.min("id").alias("first"), F.count("*").alias("n")), "equal")
+    equal = stage(rows.where("place is not null").groupBy("group", "place").agg(F.min("id").alias("first"), F.count("*").alias("n")), "equal")
     firsts = rows.join(equal.select(F.col("first").alias("id"), "n"), "id").select("id", "n", "direction", "group")
     sample, size = [], 0
     for row in firsts.orderBy(F.xxhash64("id")).limit(SAMPLE).select("direction").toLocalIterator():
@@ -53,7 +53,8 @@ def near_duplicate_vectors(
         size += len(row[0])
         if size > SAMPLE_BYTES:
             break
-    tables, bits = table_shape(equal.count(), cosine)
+    largest = equal.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+    tables, bits = table_shape(largest, cosine)
     coded = stage(firsts.mapInPandas(_coder(rotation(sample, tables * bits), tables), "id long, n long, direction binary, group string, codes array<int>"), "codes")
 
     entries = coded.select("id", F.posexplode("codes").alias("table", "code"), "group")
@@ -78,7 +79,7 @@ def near_duplicate_vectors(
 
 
 def table_shape(vectors: int, cosine: float) -> tuple[int, int]:
-    """Number of tables and bits of each. A bit of two vectors differs as often
+    """Number of tables and bits of each, for the largest group. A bit of two vectors differs as often
     as a random plane through the origin parts them."""
     bits = max(8, math.ceil(math.log2(max(vectors, 1) / MET)))
     same = (1 - math.acos(min(cosine, 1)) / math.pi) ** bits
