@@ -17,9 +17,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollrate.functions.stage import small_side, stage
+from rollrate.functions.stage import stage
 from rollrate.llm.columns import packed, quoted, unpacked
 
+# Most numbers that all sources' distributions may hold together to be sent to
+# every executor (32 MB); more are joined by source.
+BROADCAST_STEPS = 4_000_000
+
 
 def mixed(
     docs: DataFrame,
@@ -53,7 +57,9 @@ def mixed(
     if not total["weight"]:
         return unpacked(rows.limit(0).withColumn("copy", F.lit(1)), "copy")
     rate = F.lit(epochs * total["size"] / total["weight"]) * weight / F.col("size")
-    steps = small_side(stage(sizes.select(F.col("source").alias("of"), poisson_steps(rate).alias("steps")), "rates"))
+    steps = stage(sizes.select(F.col("source").alias("of"), poisson_steps(rate).alias("steps")), "rates")
+    if steps.agg(F.sum(F.size("steps"))).first()[0] <= BROADCAST_STEPS:
+        steps = F.broadcast(steps)
 
     uniform = F.shiftrightunsigned("hash", 11) / F.lit(float(1 << 53))
     counted = rows.join(steps, F.col("source").eqNullSafe(F.col("of"))).withColumn("at", uniform)
