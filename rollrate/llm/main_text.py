@@ -9,7 +9,7 @@ the one with the greatest total evidence is taken.
 The trees are trained on made-up page layouts. Scripts, styles and the like are
 never text. Character references are decoded, white space inside a block
 becomes one space, and blocks are joined in page order by one space. Null and
-empty pages give an empty text.
+empty pages give an empty text, repeated rows the same one each.
 """
 
 from __future__ import annotations

@@ -9,7 +9,8 @@ labelled documents, in one task of an executor.
 
 The trained model is linear in the features, so scoring needs one number per
 feature. A text's features are hashed with numpy from its characters, some
-thousands of words at a time. Only a text's own words enter its score.
+thousands of words at a time. Only a text's own words enter its score, so
+repeated rows score the same.
 """
 
 from __future__ import annotations

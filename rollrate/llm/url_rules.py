@@ -9,6 +9,7 @@ allow outweighs a block. A page that no decision reaches is allowed.
 Everything runs as built-in functions. The rule list is configuration and
 becomes part of the expressions, so no table is joined to apply it. Null URLs
 and URLs without ``://`` have an empty host and path, and null pages no links.
+Repeated rows get the same verdict; pages of one address share all their links.
 """
 
 from __future__ import annotations
