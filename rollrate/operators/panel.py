@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rollrate.config import Config
 from rollrate.functions.dates import month_start
+from rollrate.functions.stage import small_side, stage
 
 FLAG_COLUMNS = ["restructured", "refinanced", "in_moratorium", "in_grace"]
 ZERO_FILLED = ["principal", "accrued_interest", "accrued_penalty", "collateral"]
@@ -50,19 +51,20 @@ def keyed_rows(raw: DataFrame) -> DataFrame:
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """Loan-months with more than one raw row: rows, distinct rows, distinct
-    files. Repeated keys are found from the keys alone; only their rows are then
-    read in full."""
+    files. Repeated keys are found from hashes of the keys; only rows with such a
+    hash then move in full, and counting them drops keys that merely share one."""
     keys = ["loan_id", "month"]
-    keyed = keyed_rows(raw)
-    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    keyed = keyed_rows(raw).where(F.col("loan_id").isNotNull() & F.col("month").isNotNull()).withColumn("_key", F.xxhash64(*keys))
+    repeated = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("_key")
     return (
-        keyed.join(repeated.select(*keys), keys, "left_semi")
+        keyed.join(small_side(stage(repeated, "repeated-keys")), "_key", "left_semi")
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(F.struct(*raw.columns)).alias("distinct_rows"),
             F.count_distinct("source_file").alias("files"),
         )
+        .where("rows > 1")
     )
 
 
