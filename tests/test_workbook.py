@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import tracemalloc
 
 import pyarrow.parquet as pq
 
@@ -67,3 +68,15 @@ def test_book_from_workbooks(spark, sf0001):
     assert b.local_currency == "LCU"
     assert b.states.count() == text.ingest(spark.read.parquet(os.path.join(sf0001, f"{SNAPSHOT_TEXT}.parquet"))).rows.count()
     assert b.writeoff_dates.count() == 1
+
+
+def test_rows_of_a_long_sheet_do_not_stay_in_memory(tmp_path):
+    path = tmp_path / "long.xlsx"
+    write_workbook(str(path), {"Portfolio OnBalance": [["1"]] * 40_000})
+    rows = workbook.sheet_rows(path.read_bytes(), "Portfolio OnBalance")
+    tracemalloc.start()
+    try:
+        held = [tracemalloc.get_traced_memory()[0] for number, _ in rows if number in (1_000, 39_000)]
+    finally:
+        tracemalloc.stop()
+    assert held[1] - held[0] < 500_000
