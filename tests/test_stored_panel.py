@@ -1,5 +1,8 @@
 """Stored panels lie in buckets by loan, so that rules by loan move no rows."""
 
+from pyspark.sql import functions as F
+
+from rollrate.functions.windows import by_loan
 from tests.builders import book, snapshot
 
 
@@ -14,3 +17,29 @@ def test_rules_by_loan_move_no_rows_of_a_stored_panel(spark):
     assert "Exchange" not in _plan(counted)
     assert "Exchange" not in _plan(stored.hist.groupBy("loan_id").count())
     assert {r["loan_id"]: r["count"] for r in counted.collect()} == {f"L{k}": 3 for k in range(9)}
+
+
+def test_windows_over_a_stored_panel_sort_no_rows(spark):
+    rows = [snapshot(f"L{k}", "C1", 2020, m, principal=100.0 - m) for k in range(9) for m in (3, 1, 2)]
+    stored = book(spark, rows).with_stored_panel()
+    before = stored.panel.select("loan_id", "month", F.lag("principal").over(by_loan()).alias("before"))
+    assert "Sort" not in _plan(before)
+    assert {(r["month"].month, r["before"]) for r in before.collect()} == {(1, None), (2, 99.0), (3, 98.0)}
+
+
+def test_a_stored_panel_holds_what_rules_read_and_the_whole_panel_the_rest(spark):
+    # Two loan-months are made up to be reported twice: a later file row and a copy with other cells filled.
+    rows = [
+        snapshot("L1", "C1", 2020, 1, principal=10.0, source_row=1),
+        snapshot("L1", "C1", 2020, 1, principal=20.0, source_row=2),
+        snapshot("L2", "C1", 2020, 1, principal=None, purpose="seeds", source_row=3),
+        snapshot("L2", "C1", 2020, 1, principal=30.0, purpose=None, source_row=3),
+        snapshot("L3", "C2", 2020, 1, principal=40.0, purpose="tools", source_row=4),
+    ]
+    given = book(spark, rows)
+    stored = given.with_stored_panel()
+    assert "purpose" not in stored.panel.columns
+    columns = given.panel.columns
+    assert sorted(stored.whole_panel.select(*columns).collect(), key=str) == sorted(given.panel.collect(), key=str)
+    kept = [c for c in columns if c in stored.panel.columns]
+    assert sorted(stored.panel.select(*kept).collect(), key=str) == sorted(given.panel.select(*kept).collect(), key=str)
