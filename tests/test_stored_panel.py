@@ -1,8 +1,12 @@
 """Stored panels lie in buckets by loan, so that rules by loan move no rows."""
 
+import datetime as dt
+import tempfile
+
 from pyspark.sql import functions as F
 
 from rollrate.functions.windows import by_loan
+from rollrate.plans import build
 from tests.builders import book, snapshot
 
 
@@ -43,3 +47,14 @@ def test_a_stored_panel_holds_what_rules_read_and_the_whole_panel_the_rest(spark
     assert sorted(stored.whole_panel.select(*columns).collect(), key=str) == sorted(given.panel.collect(), key=str)
     kept = [c for c in columns if c in stored.panel.columns]
     assert sorted(stored.panel.select(*kept).collect(), key=str) == sorted(given.panel.select(*kept).collect(), key=str)
+
+
+def _replaced(spark):
+    """Client C1 replaces L1 by a loan reported refinanced; C2 takes no new loan."""
+    rows = [snapshot(loan, client, 2020, m) for loan, client in (("L1", "C1"), ("L2", "C2")) for m in (1, 2, 3)]
+    return book(spark, [*rows, snapshot("L3", "C1", 2020, 3, disbursed_on=dt.date(2020, 3, 5), refinanced="Yes")]).with_stored_panel()
+
+
+def test_a_committed_stage_one_is_read_bucket_by_bucket(spark):
+    made = build.MigrationBuild(_replaced(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert "Exchange" not in _plan(made.stage_one().groupBy("loan_id").count())
