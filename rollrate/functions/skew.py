@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollrate.functions.stage import stage
+
 SALT = "_salt"
 HOT = "_hot"
 ROWS = "_rows"
@@ -30,6 +32,9 @@ ROWS = "_rows"
 # Share of all rows above which a key is hot; at most 1023 keys qualify.
 HOT_SHARE = 1 / 1024
 
+# Longest summary of a few columns that every task gets a copy of (some 100 MB).
+LOOKUP_ROWS = 500_000
+
 
 def key_rows(big: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key (map-side partial counts, one row per key)."""
@@ -73,6 +78,18 @@ def salted_join(
     return b.join(s, [*keys, SALT], how).drop(SALT)
 
 
+def lookup_join(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], salts: int = 32, max_rows: int = LOOKUP_ROWS
+) -> DataFrame:
+    """An inner :func:`salted_join` for a ``small`` that few keys have. It is
+    stored first. With at most ``max_rows`` rows every task gets a copy, and
+    ``big`` neither moves nor needs salts."""
+    small = stage(small, "lookup")
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), list(keys))
+    return salted_join(big, small, keys, salts=salts)
+
+
 def two_smallest(rows: DataFrame, keys: Sequence[str], *columns: str, by: str = "loan_id") -> DataFrame:
     """Per key the two rows smallest in ``by``, as structs ``first`` and
     ``second`` of ``by`` and ``columns`` (``second`` is NULL without one). Spark

@@ -16,7 +16,7 @@ from rollrate.config import Config
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
 from rollrate.functions.sizing import checked_broadcast
-from rollrate.functions.skew import salted_join, two_smallest
+from rollrate.functions.skew import lookup_join, salted_join, two_smallest
 from rollrate.functions.windows import next_exists, next_value, prev_exists, prev_value
 from rollrate.operators import restructuring as H
 
@@ -111,7 +111,7 @@ def successor_candidates(
 
     def smallest_other(cands: DataFrame, name: str, *extra: str) -> DataFrame:
         both = two_smallest(cands, H.KEYS, *extra)
-        j = salted_join(old_t, both, H.KEYS, salts=config.skew_salts)
+        j = lookup_join(old_t, both, H.KEYS, salts=config.skew_salts)
         pick = F.when(F.col("first.loan_id") != F.col("loan_id"), F.col("first")).otherwise(F.col("second"))
         return j.select(F.col("loan_id"), F.col("t").alias("month"), pick.alias(name)).where(F.col(name).isNotNull())
 

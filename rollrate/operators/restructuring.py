@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from rollrate.config import Config
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
-from rollrate.functions.skew import salted_join, two_smallest
+from rollrate.functions.skew import lookup_join, salted_join, two_smallest
+from rollrate.functions.stage import BROADCAST_ROWS, stage
 from rollrate.functions.windows import (
     by_loan,
     loan_to_date,
@@ -96,9 +97,20 @@ def _argmax_order(v: str) -> Column:
     return F.struct(F.col(v).isNull(), -F.col(v), F.col("loan_id"))
 
 
+def beside_new_loans(old: DataFrame, hist: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Leaves out rows of ``old`` whose client has no new loan in their month,
+    before they move. Few rows of other months may stay (equal hashes), and all
+    do when there are more than ``max_rows`` client-months with new loans."""
+    started = stage(new_loans(hist).select(F.xxhash64(*KEYS).alias("_started")).distinct(), "started")
+    if started.count() > max_rows:
+        return old
+    return old.join(F.broadcast(started), F.xxhash64(*KEYS) == F.col("_started"), "left_semi")
+
+
 def old_summary(hist: DataFrame) -> DataFrame:
-    """Per client and month t + 1: statistics over the client's old loans at t."""
-    old = old_loan_rows(hist)
+    """Per client and month t + 1 in which the client has a new loan: statistics
+    over the client's old loans at t."""
+    old = beside_new_loans(old_loan_rows(hist), hist)
     first = old.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_old"),
         F.min("loan_id").alias("old_min1"),
@@ -306,7 +318,7 @@ def replaced_loans(hist: DataFrame) -> DataFrame:
     """Old loans still on the books when a reported successor appears: status
     5, reason 10 if the successor is restructured, else 3."""
     succ = reported_successors(hist)
-    df = salted_join(old_loans_present(hist), succ, KEYS)
+    df = lookup_join(old_loans_present(hist), succ, KEYS)
     pick = F.when(F.col("first.loan_id") != F.col("loan_id"), F.col("first")).otherwise(F.col("second"))
     df = df.withColumn("s", pick).where(F.col("s").isNotNull())
     return df.select(
@@ -421,7 +433,7 @@ def event_roles(hist: DataFrame, linked: DataFrame, config: Config, restr: DataF
         F.count(F.lit(1)).alias("u_n"), F.min("loan_id").alias("u_one"), F.first("reason").alias("reason")
     )
     refi_old = (
-        salted_join(old_loans_present(hist), u, KEYS, salts=config.skew_salts)
+        lookup_join(old_loans_present(hist), u, KEYS, salts=config.skew_salts)
         .where((F.col("u_n") >= 2) | (F.col("u_one") != F.col("loan_id")))
         .select("loan_id", "month", F.lit(2).alias("prio"), "reason", F.lit(True).alias("pot_refi"), F.lit(False).alias("pot_restr"))
     )

@@ -4,7 +4,7 @@ are copied."""
 
 import pytest
 
-from rollrate.functions.skew import hot_keys, key_rows, salted_join
+from rollrate.functions.skew import hot_keys, key_rows, lookup_join, salted_join
 from tests.compare import normalize
 
 KEYS = ["client_id", "month"]
@@ -36,3 +36,12 @@ def test_only_keys_over_the_share_are_hot(spark):
     hot = {(r["client_id"], r["month"]) for r in hot_keys(key_rows(b, KEYS), KEYS, share=0.05).collect()}
     # C0 holds 180 of 602 rows in each month; every other key holds at most 10
     assert hot == {("C0", 0), ("C0", 1), ("C0", 2)}
+
+
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_lookup_join_equals_plain_join(spark, max_rows):
+    b, s = _frames(spark)
+    got = lookup_join(b, s, KEYS, salts=7, max_rows=max_rows)
+    want = b.join(s, KEYS)
+    assert got.columns == want.columns
+    assert normalize([tuple(r) for r in got.collect()]) == normalize([tuple(r) for r in want.collect()])

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rollrate.functions.windows import by_loan
+from rollrate.operators import restructuring as H
 from rollrate.plans import build
 from tests.builders import book, snapshot
 
@@ -55,6 +56,18 @@ def _replaced(spark):
     return book(spark, [*rows, snapshot("L3", "C1", 2020, 3, disbursed_on=dt.date(2020, 3, 5), refinanced="Yes")]).with_stored_panel()
 
 
+def test_old_loans_stay_in_place_when_their_successors_are_looked_up(spark):
+    found = H.replaced_loans(_replaced(spark).hist)
+    assert "Exchange hashpartitioning" not in _plan(found)
+    assert [(r["loan_id"], r["month"], r["successor_id"]) for r in found.collect()] == [("L1", dt.date(2020, 3, 1), "L3")]
+
+
+def test_old_loans_are_summed_up_only_beside_new_ones(spark):
+    hist = _replaced(spark).hist
+    assert [(r["client_id"], r["month"], r["n_old"]) for r in H.old_summary(hist).collect()] == [("C1", dt.date(2020, 3, 1), 1)]
+    assert H.beside_new_loans(H.old_loan_rows(hist), hist, max_rows=0).count() == H.old_loan_rows(hist).count()
+
+
 def test_a_committed_stage_one_is_read_bucket_by_bucket(spark):
     made = build.MigrationBuild(_replaced(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert "Exchange" not in _plan(made.stage_one().groupBy("loan_id").count())
