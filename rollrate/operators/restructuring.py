@@ -23,7 +23,7 @@ from rollrate.config import Config
 from rollrate.functions import domains as D
 from rollrate.functions.dates import month_start
 from rollrate.functions.skew import lookup_join, salted_join, two_smallest
-from rollrate.functions.stage import BROADCAST_ROWS, stage
+from rollrate.functions.stage import BROADCAST_ROWS, small_side, stage
 from rollrate.functions.windows import (
     by_loan,
     loan_to_date,
@@ -38,6 +38,7 @@ KEYS = ["client_id", "month"]
 NARROW = [
     "loan_id", "client_id", "month", "principal", "arrears_days", "matures_on", "nominal_rate",
     "rate_type", "disbursed_on", "disbursed_amount", "product", "restructured", "refinanced",
+    "in_moratorium", "in_grace",
 ]
 
 
@@ -98,13 +99,13 @@ def _argmax_order(v: str) -> Column:
 
 
 def beside_new_loans(old: DataFrame, hist: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Leaves out rows of ``old`` whose client has no new loan in their month,
-    before they move. Few rows of other months may stay (equal hashes), and all
-    do when there are more than ``max_rows`` client-months with new loans."""
+    """The rows of ``old`` whose client has a new loan in their month, stored for
+    the steps that read them. Few rows of other months may stay (equal hashes).
+    With at most ``max_rows`` such client-months ``old`` does not move; with more,
+    its rows move once, here."""
     started = stage(new_loans(hist).select(F.xxhash64(*KEYS).alias("_started")).distinct(), "started")
-    if started.count() > max_rows:
-        return old
-    return old.join(F.broadcast(started), F.xxhash64(*KEYS) == F.col("_started"), "left_semi")
+    kept = old.join(small_side(started, max_rows), F.xxhash64(*KEYS) == F.col("_started"), "left_semi")
+    return stage(kept, "old-loans")
 
 
 def old_summary(hist: DataFrame) -> DataFrame:

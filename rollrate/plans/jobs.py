@@ -512,23 +512,29 @@ def _status_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _states(b: Book) -> DataFrame:
+    """Arrears states from the stored loan history, so that the raw rows are not
+    cleaned a second time."""
+    return arrears.arrears_state(_hist(b), b.writeoff_dates, b.config)
+
+
 def refinancing_status(spark: SparkSession, base: str) -> DataFrame:
     """Status, reason and running event count per loan-month after all rules."""
     b = _book(spark, base)
-    return _status_columns(H.refinancing_status(_hist(b), _linked(b), b.states, b.config))
+    return _status_columns(H.refinancing_status(_hist(b), _linked(b), _states(b), b.config))
 
 
 def sticky_status(spark: SparkSession, base: str) -> DataFrame:
     """Worst-so-far status with the reason filled from statuses already seen,
     before running totals."""
     b = _book(spark, base)
-    return _status_columns(H.refinancing_status(_hist(b), _linked(b), b.states, b.config, running=False))
+    return _status_columns(H.refinancing_status(_hist(b), _linked(b), _states(b), b.config, running=False))
 
 
 def restructuring_event_totals(spark: SparkSession, base: str) -> DataFrame:
     """Running worst reason and running event count, restarting after a gap."""
     b = _book(spark, base)
-    df = H.refinancing_status(_hist(b), _linked(b), b.states, b.config)
+    df = H.refinancing_status(_hist(b), _linked(b), _states(b), b.config)
     return df.select(
         "loan_id", "month", F.col("reason").alias("worst_reason"),
         D.label(F.col("reason"), D.REASON_LABELS).alias("worst_reason_label"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollrate.functions.windows import by_loan
 from rollrate.operators import restructuring as H
-from rollrate.plans import build
+from rollrate.plans import build, jobs
 from tests.builders import book, snapshot
 
 
@@ -65,7 +65,14 @@ def test_old_loans_stay_in_place_when_their_successors_are_looked_up(spark):
 def test_old_loans_are_summed_up_only_beside_new_ones(spark):
     hist = _replaced(spark).hist
     assert [(r["client_id"], r["month"], r["n_old"]) for r in H.old_summary(hist).collect()] == [("C1", dt.date(2020, 3, 1), 1)]
-    assert H.beside_new_loans(H.old_loan_rows(hist), hist, max_rows=0).count() == H.old_loan_rows(hist).count()
+    for most in (0, 10):
+        kept = H.beside_new_loans(H.old_loan_rows(hist), hist, max_rows=most)
+        assert [(r["client_id"], r["month"], r["loan_id"]) for r in kept.collect()] == [("C1", dt.date(2020, 3, 1), "L1")]
+
+
+def test_status_rules_clean_the_raw_rows_once(spark, sf0001):
+    left = jobs.restructuring_event_totals(spark, sf0001).inputFiles()
+    assert not [file for file in left if "loan_snapshots" in file]
 
 
 def test_a_committed_stage_one_is_read_bucket_by_bucket(spark):
