@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rollrate.functions.windows import by_loan
 from rollrate.operators import restructuring as H
 from rollrate.plans import build, jobs
+from rollrate.sources.tables import FX_QUOTES, SNAPSHOTS, WRITEOFFS, table_path
 from tests.builders import book, snapshot
 
 
@@ -70,9 +71,13 @@ def test_old_loans_are_summed_up_only_beside_new_ones(spark):
         assert [(r["client_id"], r["month"], r["loan_id"]) for r in kept.collect()] == [("C1", dt.date(2020, 3, 1), "L1")]
 
 
-def test_status_rules_clean_the_raw_rows_once(spark, sf0001):
-    left = jobs.restructuring_event_totals(spark, sf0001).inputFiles()
-    assert not [file for file in left if "loan_snapshots" in file]
+def test_status_rules_clean_the_raw_rows_once(spark, tmp_path):
+    given = book(spark, [snapshot("L1", "C1", 2020, m, principal=10.0 * m, arrears_days=40) for m in (1, 2)]).inputs
+    for name, rows in ((SNAPSHOTS, given.snapshots), (WRITEOFFS, given.writeoffs), (FX_QUOTES, given.fx)):
+        rows.write.parquet(table_path(str(tmp_path), name))
+    found = jobs.restructuring_event_totals(spark, str(tmp_path))
+    assert not [file for file in found.inputFiles() if SNAPSHOTS in file]
+    assert [(r["month"].month, r["worst_reason"], r["events_to_date"]) for r in found.sort("month").collect()] == [(1, None, 0), (2, 8, 0)]
 
 
 def test_a_committed_stage_one_is_read_bucket_by_bucket(spark):
